@@ -20,8 +20,11 @@ from pickcast.schemas import FORECAST, KEY_COLUMNS
 
 FORECAST_COLUMNS = [f.name for f in FORECAST.fields]
 VALUE_COLUMNS = [c for c in FORECAST_COLUMNS if c not in KEY_COLUMNS]
-# Published rows that came from no update rank below every update.
-_OLDEST = F.lit(0).cast("timestamp")
+
+
+def _rank(order_col: str):
+    """Order value of a row; published rows that came from no update rank below every update."""
+    return F.coalesce(F.col(order_col), F.timestamp_seconds(F.lit(0)))
 
 
 class DuplicateKeys(ValueError):
@@ -36,7 +39,7 @@ def latest_per_key(rows: DataFrame, keys=KEY_COLUMNS, order_col: str = "produced
     identical by contract, so any of them may be returned.
     """
     values = values or [c for c in rows.columns if c not in keys]
-    rank = F.coalesce(F.col(order_col), _OLDEST)
+    rank = _rank(order_col)
     picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_row"))
     return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
@@ -61,7 +64,7 @@ def merge_forecasts(target: DataFrame, updates: DataFrame, keys=KEY_COLUMNS,
     tagged_u = updates.select(*cols, order_col, F.lit(False).alias("_published"),
                               F.lit(None).cast("int").alias("_published_minutes"))
     both = tagged_t.unionByName(tagged_u)
-    rank = F.coalesce(F.col(order_col), _OLDEST)
+    rank = _rank(order_col)
     values = [c for c in cols if c not in keys] + [order_col, "_published"]
     agg = both.groupBy(*keys).agg(
         F.max_by(F.struct(*values), rank).alias("_row"),
@@ -91,7 +94,8 @@ def update_conflicts(updates: DataFrame, keys=KEY_COLUMNS) -> DataFrame:
     """Keys that arrive more than once, with run counts and whether copies disagree."""
     versions = updates.groupBy(*keys, "boxes", "cube_total", "minute_forecast").agg(
         F.count(F.lit(1)).alias("n"), F.max("produced_at").alias("p"))
-    runs = updates.groupBy(*keys, "run_id").agg().groupBy(*keys).agg(F.count(F.lit(1)).alias("n_runs"))
+    runs = updates.select(*keys, "run_id").distinct().groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_runs"))
     per_key = versions.groupBy(*keys).agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"),
         F.max("p").alias("latest_produced"))

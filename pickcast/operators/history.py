@@ -162,7 +162,7 @@ def distinct_cases_by_month(history: DataFrame, rsd: float = 0.01,
         F.approx_count_distinct("case_id", rsd).alias("approx_cases"))
     small = approx.where(F.col("approx_cases") < exact_below).select("warehouse", "month_start")
     exact = (rows.join(maybe_broadcast(small), ["warehouse", "month_start"], "left_semi")
-             .groupBy("warehouse", "month_start", "case_id").agg()
+             .distinct()
              .groupBy("warehouse", "month_start").agg(F.count(F.lit(1)).alias("exact_cases")))
     out = approx.join(exact, ["warehouse", "month_start"], "left")
     return out.select("warehouse", "month_start", "n_rows",
