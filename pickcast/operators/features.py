@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickcast.schemas import NUMERIC_PREDICTORS
@@ -90,11 +90,14 @@ def feature_pipeline(numeric: list[str] = NUMERIC_PREDICTORS, category: str | No
 
 def feature_names(model: PipelineModel, numeric: list[str] = NUMERIC_PREDICTORS,
                   category: str | None = "equip") -> list[str]:
-    """Names of the vector slots: ``equip=LEVEL`` per level, then the numeric columns."""
+    """Names of the vector slots: ``equip=LEVEL`` per level (plus the slot for
+    unseen or missing levels when the encoder keeps them), then the numeric columns."""
     names = []
     if category:
-        levels = model.stages[0].labelsArray[0]
-        names += [f"{category}={lvl}" for lvl in levels]
+        indexer = model.stages[0]
+        names += [f"{category}={lvl}" for lvl in indexer.labelsArray[0]]
+        if indexer.getHandleInvalid() == "keep":
+            names.append(f"{category}=(other)")
     return names + list(numeric)
 
 
@@ -113,7 +116,6 @@ def equipment_levels(volume: DataFrame) -> DataFrame:
     counts = volume.where(F.col("equip").isNotNull()).groupBy("equip").agg(
         F.count(F.lit(1)).alias("n_cells"))
     # The level table has one row per category; a window over it is tiny.
-    from pyspark.sql import Window
     order = Window.orderBy("equip")
     return counts.select("equip", (F.row_number().over(order) - 1).cast("int").alias("level_index"),
                          "n_cells")
