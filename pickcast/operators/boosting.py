@@ -70,7 +70,7 @@ def stop_round(curve: list[float], patience: int) -> int | None:
 
 def fit_boosted(train: DataFrame, holdout: DataFrame, label: str = "label", features: str = "features",
                 lr: float = 0.1, depth: int = 7, max_rounds: int = 100, patience: int | None = None,
-                margin: int = 50, seed: int = 1) -> BoostResult:
+                margin: int = 10, seed: int = 1) -> BoostResult:
     """Boost to the best holdout round under the patience rule (or a fixed round count).
 
     ``train`` and ``holdout`` should be cached by the caller.

@@ -1,0 +1,35 @@
+"""Fitted models shared by the jobs of one Spark application.
+
+Several reports read the same model (the notebook's boosted model feeds the
+forecast, the learning curve, the binned residuals and the comparison).
+Fits are kept per application, table folder and settings, so each is fitted
+once per session rather than once per report.
+"""
+
+from __future__ import annotations
+
+import threading
+from collections.abc import Callable
+from typing import Any
+
+_fits: dict[tuple, Any] = {}
+_lock = threading.Lock()
+
+
+def shared_fit(spark, key: tuple, fit: Callable[[], Any]) -> Any:
+    """Return the fit stored under ``key`` for this application, fitting it on first use."""
+    full_key = (spark.sparkContext.applicationId, *key)
+    with _lock:
+        if full_key in _fits:
+            return _fits[full_key]
+    value = fit()
+    with _lock:
+        return _fits.setdefault(full_key, value)
+
+
+def forget(spark) -> None:
+    """Drop every fit of this application."""
+    app = spark.sparkContext.applicationId
+    with _lock:
+        for key in [k for k in _fits if k[0] == app]:
+            del _fits[key]

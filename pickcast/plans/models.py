@@ -24,6 +24,7 @@ from pickcast.operators.split import stratified_split
 from pickcast.operators.trees import (
     fit_forest, fit_tree, importance_shares, node_table, pruned_leaves, tree_nodes_with_root_sse)
 from pickcast.schemas import FILE_PREDICTORS, NUMERIC_PREDICTORS
+from pickcast.plans.fitted import shared_fit
 from pickcast.session import checkpoint_dir
 from pickcast.sources.tables import Tables
 
@@ -154,7 +155,17 @@ class EquipmentBoost:
 def boost_equipment(spark: SparkSession, base_dir: str, warehouse: int = 3, building: int = 2,
                     equip: str = "PALLETJACK", seed: int = 222, lr: float = 0.1, depth: int = 7,
                     max_rounds: int = 100_000, patience: int = 100) -> EquipmentBoost:
-    """The notebook's final boosted model: best holdout round under a patience rule."""
+    """The notebook's final boosted model: best holdout round under a patience rule.
+
+    Fitted once per application for the same tables and settings.
+    """
+    key = ("equipment_boost", base_dir, warehouse, building, equip, seed, lr, depth, max_rounds, patience)
+    return shared_fit(spark, key, lambda: _boost_equipment(
+        spark, base_dir, warehouse, building, equip, seed, lr, depth, max_rounds, patience))
+
+
+def _boost_equipment(spark, base_dir, warehouse, building, equip, seed, lr, depth, max_rounds,
+                     patience) -> EquipmentBoost:
     split = equipment_split(spark, base_dir, seed, warehouse=warehouse, building=building, equip=equip)
     asm, rows = assemble(split)
     rows = rows.cache()
@@ -225,11 +236,9 @@ def boosted_feature_importance(spark: SparkSession, base_dir: str, as_of="2019-0
                                warehouse: int = 3, building: int = 2) -> DataFrame:
     """Share of gain, cover and splits per feature in the production boxes model."""
     from pickcast.operators.features import feature_names
-    from pickcast.plans.forecast import BoostSettings, fit_site
-    t = Tables(spark, base_dir)
+    from pickcast.plans.forecast import BoostSettings, site_models
     checkpoint_dir(spark)
-    volume = volume_ops.hourly_volume(t.case_history, t.workdays, warehouse, building)
-    models = fit_site(volume, warehouse, building, BoostSettings())
+    models = site_models(spark, base_dir, warehouse, building, BoostSettings())
     nodes = node_table(spark, models.boxes.model)
     names = feature_names(models.encoder)
     return importance_shares(nodes, names, models.boxes.best_round)
