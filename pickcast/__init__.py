@@ -6,7 +6,7 @@ type, joined to a business calendar, used to train regression models with
 
 Subpackages:
 
-* ``sources``    reading and landing tables (Parquet, CSV, JDBC) and ingest checks
+* ``sources``    reading and landing tables (Parquet, CSV) and ingest checks
 * ``functions``  column-level helpers (hour clamp, group filters, calendar rules)
 * ``operators``  DataFrame-in / DataFrame-out building blocks
 * ``plans``      runnable jobs that take a SparkSession and a table folder
