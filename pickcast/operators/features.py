@@ -16,6 +16,12 @@ from pyspark.sql import functions as F
 
 from pickcast.schemas import NUMERIC_PREDICTORS
 
+# Rows per partition of a cached model-fitting table. Iterative fits (one
+# distributed pass per tree level and boosting round) pay a scheduling cost per
+# task, so a bounded training table is packed into as few tasks as its size
+# allows rather than spread over every slot.
+FIT_ROWS_PER_PARTITION = 250_000
+
 
 def range_row(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row with ``{c}_lo`` and ``{c}_hi`` for every column (non-null values)."""
@@ -26,6 +32,23 @@ def range_row(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.agg(*aggs)
 
 
+def cached_for_fitting(df: DataFrame, rows_per_partition: int = FIT_ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` cached in ``ceil(rows / rows_per_partition)`` partitions.
+
+    The table is computed once (cached), counted, and re-cached at the
+    partition count its row count calls for; the first copy is released.
+    """
+    first = df.cache()
+    n = first.count()
+    parts = max(1, -(-n // rows_per_partition))
+    current = first.rdd.getNumPartitions()
+    sized = first.coalesce(parts) if parts <= current else first.repartition(parts)
+    sized = sized.cache()
+    sized.count()
+    first.unpersist()
+    return sized
+
+
 def column_ranges(df: DataFrame, cols: list[str]) -> DataFrame:
     """One row per column: ``column_name``, ``min_value``, ``max_value`` as doubles."""
     one = range_row(df, cols)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pickcast.operators import volume as volume_ops
 from pickcast.operators.boosting import BoostResult, fit_boosted, rmse_curve
-from pickcast.operators.features import minmax_scale, minmax_unscale, range_row
+from pickcast.operators.features import cached_for_fitting, minmax_scale, minmax_unscale, range_row
 from pickcast.operators.linear import coefficient_table, fit_ols, ols_prediction
 from pickcast.operators.metrics import binned_residuals, compare_models as compare_errors
 from pickcast.operators.neural import fit_network, forward_column
@@ -42,9 +42,9 @@ def equipment_table(spark: SparkSession, base_dir: str, warehouse: int = 3, buil
 
 
 def equipment_split(spark: SparkSession, base_dir: str, seed: int = 222, **site) -> DataFrame:
-    """The equipment table with ``is_train`` from the stratified split, cached."""
+    """The equipment table with ``is_train`` from the stratified split, cached for fitting."""
     table = equipment_table(spark, base_dir, **site)
-    return stratified_split(table, KEYS, "boxes", 0.75, seed).cache()
+    return cached_for_fitting(stratified_split(table, KEYS, "boxes", 0.75, seed))
 
 
 def assemble(df: DataFrame, cols=PREDICTORS) -> tuple[VectorAssembler, DataFrame]:
