@@ -54,7 +54,7 @@ def _neighbours(events: DataFrame) -> DataFrame:
         "yr",
         F.max("last_work").over(all_years.rowsBetween(Window.unboundedPreceding, -1)).alias("prev_year_last"),
         F.min("first_work").over(all_years.rowsBetween(1, Window.unboundedFollowing)).alias("next_year_first"))
-    joined = within.join(F.broadcast(edges), "yr", "left")
+    joined = within.join(maybe_broadcast(edges), "yr", "left")
     return joined.select(
         "*",
         F.coalesce("prev_in_year", "prev_year_last").alias("prev_work"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pickcast.operators.joins import maybe_broadcast
 
 # Hex digits of the draw used as the bucket: 16**3 = 4096 buckets per stratum.
 BUCKET_DIGITS = 3
@@ -62,7 +63,7 @@ def quartile_strata(df: DataFrame, label: str = "boxes", by: list[str] | None =
     stratum = ((F.col("_q1") > F.col("_q0")) & (y > F.col("_q1"))).cast("int") \
         + ((F.col("_q2") > F.col("_q1")) & (y > F.col("_q2"))).cast("int") \
         + ((F.col("_q3") > F.col("_q2")) & (y > F.col("_q3"))).cast("int")
-    joined = df.join(F.broadcast(q), by) if by else df.crossJoin(F.broadcast(q))
+    joined = df.join(maybe_broadcast(q), by) if by else df.crossJoin(F.broadcast(q))
     return joined.withColumn("stratum", stratum.cast("int")).drop("_q0", "_q1", "_q2", "_q3")
 
 

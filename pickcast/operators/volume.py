@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickcast.functions.columns import (
-    EXCLUDED_GROUPS, HISTORY_HOURS, NOTEBOOK_HOURS, FORECAST_HOURS, clamp_hour, kept_group)
+    EXCLUDED_GROUPS, HISTORY_HOURS, NOTEBOOK_HOURS, FORECAST_HOURS, clamp_hour, forecast_run_time,
+    kept_group)
 from pickcast.operators.joins import maybe_broadcast, with_calendar
 from pickcast.schemas import CALENDAR_FEATURES
 
@@ -127,7 +128,7 @@ def zero_filled_volume(volume: DataFrame, workdays: DataFrame,
         F.broadcast(span), F.col("work_date").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
     equips = present.select("equip").distinct()
     hour_list = volume.sparkSession.range(hours[0], hours[1] + 1).select(F.col("id").cast("int").alias("hour"))
-    grid = dates.crossJoin(F.broadcast(hour_list)).crossJoin(F.broadcast(equips))
+    grid = dates.crossJoin(F.broadcast(hour_list)).crossJoin(maybe_broadcast(equips))
     counts = present.select("work_date", "equip", "hour", "boxes", "cube_total")
     filled = grid.join(counts, ["work_date", "equip", "hour"], "left")
     missing = F.col("boxes").isNull()
@@ -137,6 +138,40 @@ def zero_filled_volume(volume: DataFrame, workdays: DataFrame,
         F.when(missing, F.lit(0)).otherwise(F.col("cube_total")).cast("long").alias("cube_total"))
 
 
+def hourly_volume_at_runs(history: DataFrame, workdays: DataFrame, run_days: list, warehouse: int = 3,
+                          building: int = 2) -> DataFrame:
+    """One site's training table as each forecast run in ``run_days`` saw it.
+
+    The table of run day ``d`` counts the rows loaded by ``d``'s forecast run
+    (06:00 UTC) and dated before ``d``; it has the training-table columns
+    plus ``run_day``. A row known at one run stays known at every later run,
+    so each row is tagged with the first run day that sees it and aggregated
+    once by (first run day, cell). Each run day then sums the cells first seen
+    on or before it: the output is bounded by cells x run days, and the
+    history is read once whatever the number of days.
+    """
+    days = sorted(run_days)
+    rows = kept_history(history, warehouse, building)
+    first_seen = F.lit(None).cast("date")
+    for d in reversed(days):
+        day = F.lit(d).cast("date")
+        known = (F.col("loaded_at") <= forecast_run_time(day)) & (F.col("avail_date") < day)
+        first_seen = F.when(known, day).otherwise(first_seen)
+    tagged = rows.withColumn("first_run", first_seen).where(F.col("first_run").isNotNull())
+    cells = aggregate_volume(tagged, [
+        "first_run", "avail_date", "equip",
+        clamp_hour("avail_hour", FORECAST_HOURS[0], HISTORY_HOURS[1]).alias("hour")])
+    spark = history.sparkSession
+    run_table = maybe_broadcast(spark.createDataFrame([(d,) for d in days], "run_day date"))
+    per_run = (cells.join(run_table, F.col("first_run") <= F.col("run_day"))
+               .groupBy("run_day", "avail_date", "equip", "hour")
+               .agg(F.sum("boxes").cast("long").alias("boxes"),
+                    F.sum("cube_total").cast("long").alias("cube_total")))
+    joined = with_calendar(per_run, calendar_features(workdays), "avail_date")
+    return joined.select("run_day", *HOURLY_COLUMNS)
+
+
 __all__ = ["CALENDAR_COLUMNS", "CALENDAR_FEATURES", "HOURLY_COLUMNS", "kept_history",
            "calendar_features", "aggregate_volume", "volume_by_cell", "hourly_volume",
-           "active_site_buildings", "hourly_volume_sites", "equipment_volume", "zero_filled_volume"]
+           "active_site_buildings", "hourly_volume_sites", "equipment_volume", "zero_filled_volume",
+           "hourly_volume_at_runs"]

@@ -24,6 +24,7 @@ from pickcast.operators.volume import HOURLY_COLUMNS, calendar_features, kept_hi
 from pickcast.plans.publish import merge_into_published, published_view
 from pickcast.schemas import CASE_HISTORY, FORECAST_UPDATES
 from pickcast.streaming.keyed_table import create_table, read_table, upsert_batch
+from pickcast.operators.joins import maybe_broadcast
 
 VOLUME_SCHEMA = T.StructType([
     T.StructField("work_date", T.DateType()), T.StructField("equip", T.StringType()),
@@ -60,7 +61,7 @@ def stream_hourly_volume(spark: SparkSession, source_dir: str, workdays: DataFra
     The aggregation state holds one running total per (date, equipment,
     hour) cell, which grows with the calendar, not with the boxes.
     """
-    cal = F.broadcast(calendar_features(workdays))
+    cal = maybe_broadcast(calendar_features(workdays))
     rows = (spark.readStream.schema(CASE_HISTORY).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
     cells = kept_history(rows, warehouse, building).groupBy(

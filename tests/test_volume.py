@@ -1,5 +1,12 @@
+import datetime as dt
+import os
+
+from pyspark.sql import functions as F
+
 from helpers import D, history, workdays
-from pickcast.operators.volume import equipment_volume, hourly_volume
+from pickcast.functions.columns import forecast_run_time
+from pickcast.operators.volume import HOURLY_COLUMNS, equipment_volume, hourly_volume, hourly_volume_at_runs
+from pickcast.sources.tables import Tables
 
 
 def _cells(df):
@@ -62,3 +69,40 @@ def test_equipment_volume_matches_type_exactly_and_keeps_hours_7_to_16(spark):
             for h in (6, 7, 16, 17)]
     out = equipment_volume(history(spark, rows), workdays(spark, [D(2018, 1, 2)])).collect()
     assert sorted((r["hour"], r["boxes"]) for r in out) == [(7, 1), (16, 1)]
+
+
+def _per_run_brute_force(history, calendar, days, warehouse=3, building=2):
+    out = None
+    for d in days:
+        day = F.lit(d).cast("date")
+        known = history.where((F.col("loaded_at") <= forecast_run_time(day)) & (F.col("avail_date") < day))
+        one = hourly_volume(known, calendar, warehouse, building).withColumn("run_day", day)
+        out = one if out is None else out.unionByName(one)
+    return out
+
+
+def test_volume_at_runs_matches_per_day_rebuild(spark, data_root):
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    days = [D(2018, 12, 3), D(2018, 12, 4), D(2018, 12, 17), D(2019, 1, 2)]
+    got = hourly_volume_at_runs(t.case_history, t.workdays, days).select("run_day", *HOURLY_COLUMNS)
+    want = _per_run_brute_force(t.case_history, t.workdays, days).select("run_day", *HOURLY_COLUMNS)
+    assert got.count() > 0
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_volume_at_runs_counts_late_rows_only_from_their_run(spark):
+    utc = dt.timezone.utc
+    days = [D(2018, 1, 3), D(2018, 1, 4)]
+    hist = history(spark, [
+        dict(avail_date=D(2018, 1, 2), loaded_at=dt.datetime(2018, 1, 2, 23, 0, tzinfo=utc)),
+        # loaded after the first run's 06:00 cut, so only the second run sees it
+        dict(avail_date=D(2018, 1, 2), loaded_at=dt.datetime(2018, 1, 3, 6, 0, 1, tzinfo=utc)),
+        # dated on the first run day itself: only later runs may train on it
+        dict(avail_date=D(2018, 1, 3), loaded_at=dt.datetime(2018, 1, 3, 5, 0, tzinfo=utc)),
+        dict(avail_date=None, loaded_at=dt.datetime(2018, 1, 2, 1, 0, tzinfo=utc)),
+    ])
+    cal = workdays(spark, [D(2018, 1, 2), D(2018, 1, 3), D(2018, 1, 4)])
+    rows = {(r["run_day"], r["work_date"]): r["boxes"]
+            for r in hourly_volume_at_runs(hist, cal, days).collect()}
+    assert rows == {(D(2018, 1, 3), D(2018, 1, 2)): 1, (D(2018, 1, 4), D(2018, 1, 2)): 2,
+                    (D(2018, 1, 4), D(2018, 1, 3)): 1}
