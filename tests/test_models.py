@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from pickcast.operators.boosting import best_round, stop_round
@@ -9,6 +10,7 @@ from pickcast.operators.features import minmax_scale, range_row
 from pickcast.operators.linear import fit_ols
 from pickcast.operators.metrics import compare_models, error_summary
 from pickcast.operators.neural import Network, batch_gradient, fit_network, forward_column, init_network
+from pickcast.operators.trees import fit_forest, forest_partitions
 
 
 def test_least_squares_recovers_an_exact_line_and_reports_aliased_terms(spark):
@@ -84,3 +86,21 @@ def test_forward_expression_equals_numpy_and_training_lowers_error(spark):
     for w in net.weights:
         acts = 1 / (1 + np.exp(-(w[0] + acts @ w[1:])))
     assert got == pytest.approx(acts[:, 0])
+
+
+def test_forest_tasks_grow_with_rows_times_trees_up_to_the_slots():
+    assert forest_partitions(10, 5, 8) == 1
+    assert forest_partitions(2000, 500, 8) == 8
+    assert forest_partitions(300, 500, 8) == 2
+    assert forest_partitions(10_000_000, 500, 64) == 64
+
+
+def test_forest_fit_on_spread_rows_predicts_a_step(spark):
+    # Made-up rows for the test: boxes jump from 1 to 9 at x = 5.
+    rows = [(float(x), 1.0 if x < 5 else 9.0) for x in range(10) for _ in range(20)]
+    df = VectorAssembler(inputCols=["x"], outputCol="features").transform(
+        spark.createDataFrame(rows, "x double, label double")).coalesce(1).cache()
+    model = fit_forest(df, 1, trees=20, min_leaf=2, max_depth=3)
+    got = {r["x"]: r["prediction"] for r in model.transform(df).select("x", "prediction").distinct().collect()}
+    assert got[0.0] < 3 and got[9.0] > 7
+    df.unpersist()
