@@ -21,34 +21,46 @@ from pickcast.schemas import CASE_HISTORY
 HISTORY_COLUMNS = [f.name for f in CASE_HISTORY.fields]
 
 
+# The order that picks one version of a box: latest load first, then the
+# remaining columns, larger before smaller and values before NULL, so equal-time
+# versions resolve the same way on every run (and on every task retry).
+VERSION_ORDER = ["loaded_at", "warehouse", "building", "equip", "avail_date", "avail_hour",
+                 "two_day", "cube_inch", "cutoff_group"]
+
+
 def latest_cases(history: DataFrame) -> DataFrame:
     """The most recently loaded version of every ``case_id``.
 
-    ``max_by`` is a partial aggregate, so a box re-sent many times is reduced
-    on each partition before the shuffle. Among distinct rows that share the
-    greatest ``loaded_at`` one is returned; exact repeats count once.
+    The greatest row in ``VERSION_ORDER`` per box, as a ``max`` over one
+    struct: a partial aggregate, so a box re-sent many times is reduced on
+    each partition before the shuffle. Exact repeats count once.
     """
-    others = [c for c in HISTORY_COLUMNS if c != "case_id"]
-    picked = history.groupBy("case_id").agg(
-        F.max_by(F.struct(*others), F.col("loaded_at")).alias("row"))
-    return picked.select("case_id", *[F.col(f"row.{c}").alias(c) for c in others])
+    picked = history.groupBy("case_id").agg(F.max(F.struct(*VERSION_ORDER)).alias("row"))
+    return picked.select("case_id", *[F.col(f"row.{c}").alias(c) for c in HISTORY_COLUMNS if c != "case_id"])
 
 
 def hourly_volume_latest(history: DataFrame, workdays: DataFrame, warehouse: int = 3,
                          building: int = 2) -> DataFrame:
     """The production training table counted over the latest version of each box.
 
-    Rather than shuffling whole rows of the full history by ``case_id``, only
-    ``(case_id, max loaded_at)`` pairs are aggregated over the full history;
-    the rows that pass the site filters are then kept when they carry their
-    box's latest load time. Equal-time versions collapse to one per box.
+    Equal to ``hourly_volume`` over ``latest_cases``, without shuffling whole
+    rows of the full history by ``case_id``: only the head of the version order,
+    ``(loaded_at, warehouse, building)``, is aggregated per box over the full
+    history. Boxes whose winning version lies at the site are joined back to the
+    site's rows of that load time, the rest of the order picks one of them, and
+    the hour and cutoff-group rules are applied to that one version.
     """
-    newest = history.groupBy("case_id").agg(F.max("loaded_at").alias("newest"))
-    kept = kept_history(history, warehouse, building)
-    current = kept.join(newest, "case_id").where(F.col("loaded_at") == F.col("newest"))
-    one_per_box = current.groupBy("case_id").agg(
-        F.max_by(F.struct("equip", "avail_date", "avail_hour", "cube_inch"), F.col("loaded_at")).alias("r"))
-    rows = one_per_box.select("case_id", "r.*")
+    head = VERSION_ORDER[:3]
+    newest = (history.groupBy("case_id").agg(F.max(F.struct(*head)).alias("w"))
+              .where((F.col("w.warehouse") == F.lit(warehouse)) & (F.col("w.building") == F.lit(building)))
+              .select("case_id", F.col("w.loaded_at").alias("newest")))
+    at_site = history.where((F.col("warehouse") == F.lit(warehouse)) & (F.col("building") == F.lit(building)))
+    # Joined on case_id alone, so a shuffled join's partitioning serves the per-box
+    # pick. No row of a box is later than its newest, so ">=" keeps exactly the
+    # rows at that time; as a range test it stays out of the join keys.
+    current = at_site.join(newest, "case_id").where(F.col("loaded_at") >= F.col("newest"))
+    one_per_box = current.groupBy("case_id").agg(F.max(F.struct(*VERSION_ORDER[3:])).alias("r"))
+    rows = kept_history(one_per_box.select("case_id", "r.*"), None, None)
     cells = rows.groupBy(
         "avail_date", "equip",
         clamp_hour("avail_hour", FORECAST_HOURS[0], HISTORY_HOURS[1]).alias("hour")).agg(

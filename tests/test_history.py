@@ -2,6 +2,7 @@ import datetime as dt
 
 from helpers import D, history, workdays
 from pickcast.operators.history import duplicate_cases, hourly_volume_latest, latest_cases, late_restatements
+from pickcast.operators.volume import hourly_volume
 
 UTC = dt.timezone.utc
 
@@ -22,6 +23,29 @@ def test_latest_version_wins_and_repeats_collapse(spark):
     assert cells == {9: 1, 8: 1}
 
 
+
+def test_equal_time_versions_resolve_by_the_other_columns_before_the_site_rules(spark):
+    t = dt.datetime(2018, 1, 1, 20, tzinfo=UTC)
+    rows = [
+        # Box 1: a tie between this site and warehouse 5; warehouse 5 is the greater version.
+        (1, 3, 2, "LIFT", D(2018, 1, 2), 8, 0, 5, "PARCEL", t),
+        (1, 5, 2, "LIFT", D(2018, 1, 2), 8, 0, 5, "PARCEL", t),
+        # Box 2: a tie at this site; the excluded group is the greater version, so the box drops.
+        (2, 3, 2, "LIFT", D(2018, 1, 2), 9, 0, 5, "PARCEL", t),
+        (2, 3, 2, "LIFT", D(2018, 1, 2), 9, 0, 5, "TRUCK", t),
+        # Box 3: a tie on cube, one NULL; the value wins over NULL.
+        (3, 3, 2, "LIFT", D(2018, 1, 2), 10, 0, None, "PARCEL", t),
+        (3, 3, 2, "LIFT", D(2018, 1, 2), 10, 0, 7, "PARCEL", t),
+    ]
+    df = spark.createDataFrame(rows, history(spark, []).schema)
+    latest = {r["case_id"]: r for r in latest_cases(df).collect()}
+    assert (latest[1]["warehouse"], latest[2]["cutoff_group"], latest[3]["cube_inch"]) == (5, "TRUCK", 7)
+    assert latest_cases(latest_cases(df)).collect() == latest_cases(df).collect()
+    cal = workdays(spark, [D(2018, 1, 2)])
+    cells = sorted(tuple(r) for r in hourly_volume_latest(df, cal).collect())
+    assert cells == sorted(tuple(r) for r in hourly_volume(latest_cases(df), cal).collect())
+    assert [(r[2], r[-2], r[-1]) for r in cells] == [(10, 1, 7)]
+
 def test_late_rows_restate_their_cells(spark):
     early = dt.datetime(2018, 1, 2, 5, 59, tzinfo=UTC)
     late = dt.datetime(2018, 1, 2, 6, 1, tzinfo=UTC)
