@@ -64,7 +64,9 @@ def merge_forecasts(target: DataFrame, updates: DataFrame, keys=KEY_COLUMNS,
     tagged_u = updates.select(*cols, order_col, F.lit(False).alias("_published"),
                               F.lit(None).cast("int").alias("_published_minutes"))
     both = tagged_t.unionByName(tagged_u)
-    rank = _rank(order_col)
+    # On equal order values an update outranks the published row, whatever
+    # order the partial aggregates meet in.
+    rank = F.struct(_rank(order_col).alias("at"), (~F.col("_published")).alias("is_update"))
     values = [c for c in cols if c not in keys] + [order_col, "_published"]
     agg = both.groupBy(*keys).agg(
         F.max_by(F.struct(*values), rank).alias("_row"),

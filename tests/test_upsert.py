@@ -52,6 +52,14 @@ def test_duplicate_keys_without_order_column_raise(spark):
         merge_forecasts(target, updates, order_col=None)
 
 
+
+def test_updates_overwrite_published_rows_when_neither_carries_an_order(spark):
+    target = _fc(spark, [(8, "b", 2.0, 20.0, 0), (9, "c", 1.0, 10.0, 0)])
+    plain = _upd(spark, [(8, "b", 3.0, 30.0, 0, 1, T1)]).drop("produced_at")
+    assert _state(merge_forecasts(target, plain, order_col=None))[(8, "b")] == (3.0, 30.0, 0)
+    unstamped = _upd(spark, [(9, "c", 4.0, 40.0, 0, 1, None)])
+    assert _state(merge_forecasts(target, unstamped))[(9, "c")] == (4.0, 40.0, 0)
+
 def test_published_table_upsert_is_idempotent_and_order_independent(spark):
     path = seed_published(spark, _fc(spark, [(7, "a", 1.0, 10.0, 5)]), work_path(spark, "t"))
     newer = _upd(spark, [(7, "a", 9.0, 90.0, 0, 2, T2)])
