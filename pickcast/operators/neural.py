@@ -79,7 +79,7 @@ def batch_gradient(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> t
     return np.concatenate([g.ravel() for g in grads]), float(0.5 * np.sum(err * err))
 
 
-def _gradient_job(df: DataFrame, sizes: list[int], flat: np.ndarray, features: list[str],
+def gradient_pass(df: DataFrame, sizes: list[int], flat: np.ndarray, features: list[str],
                   label: str) -> tuple[np.ndarray, float, int]:
     """One distributed pass: per-partition gradient sums, added on the driver."""
     weights = Network.unflatten(sizes, flat)
@@ -124,7 +124,7 @@ def fit_network(train: DataFrame, features: list[str], label: str, hidden: list[
     prev_change = np.zeros(w.size)
     prev_err = np.inf
     for it in range(max_steps):
-        grad, err, _ = _gradient_job(train, net.sizes, w, features, label)
+        grad, err, _ = gradient_pass(train, net.sizes, w, features, label)
         net.history.append(err)
         net.steps = it + 1
         if np.max(np.abs(grad)) < threshold:
