@@ -12,6 +12,7 @@ from pickcast.operators.metrics import compare_models, error_summary
 from pickcast.operators.neural import (
     Network, batch_gradient, fit_network, forward_column, gradient_pass, init_network)
 from pickcast.operators.trees import fit_forest, forest_partitions
+from pickcast.plans.forecast import gib
 
 
 def test_least_squares_recovers_an_exact_line_and_reports_aliased_terms(spark):
@@ -118,3 +119,8 @@ def test_aggregate_gradient_equals_numpy_over_two_hidden_layers(spark):
     want, want_sse = batch_gradient(net.weights, x, y)
     assert rows == 60
     assert np.allclose(grad, want, rtol=1e-9, atol=1e-12) and math.isclose(sse, want_sse, rel_tol=1e-9)
+
+
+def test_memory_sizes_read_as_gib():
+    assert gib("16g") == 16.0 and gib("512m") == 0.5 and gib("2t") == 2048.0
+    assert gib("1073741824") == 1.0 and gib("4GB") == 4.0
