@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -49,12 +49,13 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
 
 
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list]],
-              fields: list[T.StructField], keep: list[str], text_col: str = "text") -> DataFrame:
+              fields: list[T.StructField], keep: list[str], text_col: str = "text",
+              read: Sequence[str] = ()) -> DataFrame:
     """Add computed columns to the kept ones, reading each text once.
 
     ``make`` runs once per task and returns the function from a slice of rows
-    to one list or array per field. A kept column that has the name of a
-    computed one gives way to it.
+    to one list or array per field. It also sees the columns in ``read``. A kept
+    column that has the name of a computed one gives way to it.
     """
     new = {f.name for f in fields}
     keep = [c for c in keep if c not in new]
@@ -69,7 +70,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in keep] + made, names=[*keep, *(f.name for f in fields)])
 
-    return df.select(*dict.fromkeys([*keep, text_col])).mapInArrow(run, schema)
+    return df.select(*dict.fromkeys([*keep, text_col, *read])).mapInArrow(run, schema)
 
 
 def _arrow(kind: T.DataType) -> pa.DataType:
