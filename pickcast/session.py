@@ -9,7 +9,6 @@ does it fall back to a fresh temporary folder so that notebooks and tests run.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -49,7 +48,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     created and registered; on a cluster an unset folder is an error.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
@@ -58,7 +57,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs")
     local = tempfile.mkdtemp(prefix="pickcast-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     sc.setCheckpointDir(local)
     return local
 
@@ -67,17 +65,3 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location under the shared work folder."""
     base = checkpoint_dir(spark)
     return f"{base}/work/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (remote stores need nothing)."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_fs_path(path)) or ".", exist_ok=True)
