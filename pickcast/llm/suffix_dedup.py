@@ -171,17 +171,26 @@ def repeated(runs: list[tuple[list[int], list[bytes]]], about: list[list[tuple[i
         yield from later_copies(group, length)
 
 
+def exact_copies(docs: DataFrame) -> DataFrame:
+    """Keys of the documents whose whole text an earlier document has."""
+    keys = docs.select(*KEY, F.xxhash64(F.lit(1), "text").alias("check"))
+    first = keys.groupBy("text_key", "check").agg(F.min("order").alias("first"), F.max("order").alias("last"))
+    return (keys.join(first.filter("first < last"), ["text_key", "check"]).filter("order > first")
+            .select(*KEY, F.lit(True).alias("copy")).distinct())
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``order``, ``text_key`` and ``spans``: the bytes of each document that an earlier string covers.
 
-    ``docs`` has ``order``, ``text_key`` and ``text``. Documents without such bytes are left out.
+    ``docs`` has ``order``, ``text_key``, ``text`` and ``copy``, which marks exact copies; they add
+    no string that an earlier document lacks. Documents without repeated bytes are left out, as are those copies.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
-                owner, _, gram, _, _ = anchors(utf8(rows.column("text")), length)
+                owner, _, gram, _, _ = anchors(_originals(rows), length)
                 keys = [rows.column(c).take(pa.array(owner)) for c in KEY]
                 yield pa.RecordBatch.from_arrays([*keys, pa.array(gram)], names=[*KEY, "gram"])
 
@@ -192,7 +201,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, "text"):
-                texts = utf8(rows.column("text"))
+                texts = _originals(rows)
                 owner, at, gram, first, last = anchors(texts, length)
                 lists = rows.column("grams")
                 known = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy(zero_copy_only=False))
@@ -221,6 +230,11 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             .groupBy(*KEY).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
 
+def _originals(rows: pa.RecordBatch) -> list[bytes]:
+    """Texts, with exact copies left empty."""
+    return [b"" if copy else text for text, copy in zip(utf8(rows.column("text")), rows.column("copy").to_pylist(), strict=True)]
+
+
 def _paired(owner: np.ndarray, gram: np.ndarray) -> np.ndarray:
     """One number for a text and an anchor hash in it."""
     return gram ^ owner * np.int64(0x9E3779B97F4A7C1)
@@ -267,16 +281,20 @@ def remove_repeats(docs: DataFrame, keep: list[str], length: int = 100, id_col:
     rest = F.struct(*keep).alias("rest")
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("order"),
                        F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"), rest)
-    spans = repeated_spans(rows.select(*KEY, "text"), length)
+    # Every step reads the texts from this one shuffle. None drops a column, or Spark would make another.
+    rows = rows.repartition(*KEY).join(exact_copies(rows), KEY, "left")
+    spans = repeated_spans(rows, length)
 
     def make():
         def cut(batch: pa.RecordBatch) -> list:
-            found = [union_of(s) for s in batch.column("spans").to_pylist()]
-            left = map(cut_bytes, utf8(batch.column("text")), found)
+            texts = utf8(batch.column("text"))
+            found = [[(0, len(t))] if copy and len(t) >= length else union_of(s) for t, copy, s in zip(
+                texts, batch.column("copy").to_pylist(), batch.column("spans").to_pylist(), strict=True)]
+            left = map(cut_bytes, texts, found)
             return [found, [b.decode("utf-8", "ignore") for b in left] if as_text else list(left)]
 
         return cut
 
     return map_texts(rows.join(spans, KEY, "left"), make, [
         T.StructField("removed", SPANS), T.StructField(name, kind)],
-        ["rest"], "text", read=["spans"]).select("rest.*", "removed", name)
+        ["rest"], "text", read=["spans", "copy", *KEY]).select("rest.*", "removed", name)
