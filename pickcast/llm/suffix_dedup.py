@@ -21,6 +21,8 @@ from pickcast.llm.batches import map_texts, slices, utf8
 from pickcast.llm.rolling import span_hashes
 
 GRAM = 20
+SLICE_BYTES = 1 << 20  # text whose anchors are found at once; each byte takes some hundred bytes of memory
+RUN_STRINGS = 50_000  # strings that are sorted at once, over all parts
 LAST = (1 << 63) - 1  # stands for a null id: such documents come after all others
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 KEY = ["order", "text_key"]
@@ -189,7 +191,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 owner, _, gram, _, _ = anchors(_originals(rows), length)
                 keys = [rows.column(c).take(pa.array(owner)) for c in KEY]
                 yield pa.RecordBatch.from_arrays([*keys, pa.array(gram)], names=[*KEY, "gram"])
@@ -199,24 +201,24 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     wanted = grams.join(twice, "gram").groupBy(*KEY).agg(F.collect_set("gram").alias("grams"))
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, list] = {}  # strings by part
+        size = 0
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 texts = _originals(rows)
                 owner, at, gram, first, last = anchors(texts, length)
                 lists = rows.column("grams")
                 known = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy(zero_copy_only=False))
                 kept = np.flatnonzero(np.isin(_paired(owner, gram), _paired(known, lists.flatten().to_numpy())))
                 places = list(zip(*(rows.column(c).to_pylist() for c in KEY), strict=True))
-                found: dict[int, list] = {}
                 for o, a, g, f, e in zip(*(x[kept].tolist() for x in (owner, at, gram, first, last)), strict=True):
                     text = texts[o]
                     found.setdefault(g % parts, []).append((text[a:e + length] + text[f:a], max(a - f, 0), *places[o], f))
-                made = []
-                for part, strings in found.items():
-                    strings.sort()
-                    text, left, order, key, start = zip(*strings, strict=True)
-                    made.append((part, *front_coded(list(text)), left, order, key, start))
-                yield pa.RecordBatch.from_pylist([dict(zip(RUN.names, m, strict=True)) for m in made], schema=RUN)
+                size += len(kept)
+                if size >= RUN_STRINGS:
+                    yield _runs(found)
+                    found, size = {}, 0
+        yield _runs(found)
 
     def merge_runs(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
@@ -230,6 +232,16 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             .groupBy(*KEY).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
 
+def _runs(found: dict[int, list]) -> pa.RecordBatch:
+    """One sorted, front-coded run for each part."""
+    made = []
+    for part, strings in found.items():
+        strings.sort()
+        text, left, order, key, start = zip(*strings, strict=True)
+        made.append(dict(zip(RUN.names, (part, *front_coded(list(text)), left, order, key, start), strict=True)))
+    return pa.RecordBatch.from_pylist(made, schema=RUN)
+
+
 def _originals(rows: pa.RecordBatch) -> list[bytes]:
     """Texts, with exact copies left empty."""
     return [b"" if copy else text for text, copy in zip(utf8(rows.column("text")), rows.column("copy").to_pylist(), strict=True)]
