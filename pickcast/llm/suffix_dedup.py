@@ -22,6 +22,7 @@ from pickcast.llm.rolling import span_hashes
 
 GRAM = 20
 SLICE_BYTES = 1 << 20  # text whose anchors are found at once; each byte takes some hundred bytes of memory
+CONTEXTS = 10_000  # after so many, the strings in them are compared
 RUN_STRINGS = 50_000  # strings that are sorted at once, over all parts
 LAST = (1 << 63) - 1  # stands for a null id: such documents come after all others
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
@@ -120,57 +121,60 @@ def merged(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int, int
 
 
 def later_copies(contexts: list[tuple[bytes, int, tuple]], length: int) -> Iterator[tuple[tuple, int]]:
-    """Stretches of string starts that have an earlier copy, among contexts of one anchor hash.
+    """Place and number of string starts in the contexts that have an earlier copy in another one.
 
     A context is the text from the anchor on followed by the text before it, the size of the latter, and the
-    place of its start in the corpus.
+    place of its start in the corpus. Strings are compared by 64-bit hashes.
     """
-    texts = [(s[len(s) - left:] + s[:len(s) - left], place) for s, left, place in contexts]
-    earliest: dict[bytes, tuple] = {}
-    for text, (*doc, start) in texts:
-        for i in range(len(text) - length + 1):
-            string, here = text[i:i + length], (*doc, start + i)
-            if earliest.setdefault(string, here) > here:
-                earliest[string] = here
-    for text, (*doc, start) in texts:
-        copied = [earliest[text[i:i + length]] < (*doc, start + i) for i in range(len(text) - length + 1)]
-        i = 0
-        while True in copied[i:]:
-            i = copied.index(True, i)
-            end = copied.index(False, i) if False in copied[i:] else len(copied)
-            yield (*doc, start + i), end - i
-            i = end
+    contexts.sort(key=lambda c: c[2])
+    texts = [s[len(s) - left:] + s[:len(s) - left] for s, left, _ in contexts]
+    sizes = np.array([len(t) for t in texts])
+    number = sizes - length + 1
+    context = np.repeat(np.arange(len(texts)), number)
+    within = np.arange(len(context)) - (np.cumsum(number) - number)[context]
+    strings = span_hashes(np.frombuffer(b"".join(texts), np.uint8), length)[(np.cumsum(sizes) - sizes)[context] + within]
+    _, first, which = np.unique(strings, return_index=True, return_inverse=True)
+    copied = np.flatnonzero(first[which] != np.arange(len(strings)))
+    new = np.flatnonzero(np.append(True, (np.diff(copied) > 1) | (np.diff(context[copied]) > 0))[:len(copied)])
+    for i, n in zip(copied[new].tolist(), np.diff(np.append(new, len(copied))).tolist(), strict=True):
+        *doc, start = contexts[context[i]][2]
+        yield (*doc, start + int(within[i])), n
 
 
 def repeated(runs: list[tuple[list[int], list[bytes]]], about: list[list[tuple[int, tuple]]],
              length: int) -> Iterator[tuple[tuple, int]]:
     """Place and number of string starts with an earlier copy, from all runs of some anchor hashes.
 
-    ``about`` has the left size and the place of each string of the runs.
+    ``about`` has the left size and the place of each string of the runs. Contexts that are alike throughout are
+    settled as they pass; those that share an anchor only are gathered, for many anchors at once.
     """
-    group: list[tuple[bytes, int, tuple]] = []
-    same: dict[int, int] = {}  # of the current string, by left size: its number in the group
+    waiting: list[tuple[bytes, int, tuple]] = []
+    anchor = 0  # where the contexts of the current anchor begin
+    same: dict[int, int] = {}  # of the current string, by left size: its number among those waiting
     before = b""
     for run, i, string, shared in merged(runs):
         left, place = about[run][i]
         if shared < GRAM:
-            if len(group) > 1:
-                yield from later_copies(group, length)
-            group, same = [], {}
+            if len(waiting) == anchor + 1:
+                waiting.pop()
+            if len(waiting) >= CONTEXTS:
+                yield from later_copies(waiting, length)
+                waiting = []
+            anchor, same = len(waiting), {}
         elif shared < len(string) or len(string) != len(before):
             same = {}
         before = string
         if left not in same:
-            same[left] = len(group)
-            group.append((string, left, place))
+            same[left] = len(waiting)
+            waiting.append((string, left, place))
             continue
-        known = group[same[left]][2]
+        known = waiting[same[left]][2]
         if place < known:
-            group[same[left]] = (string, left, place)
+            waiting[same[left]] = (string, left, place)
         if place != known:
             yield max(place, known), len(string) - length + 1
-    if len(group) > 1:
-        yield from later_copies(group, length)
+    if waiting:
+        yield from later_copies(waiting, length)
 
 
 def exact_copies(docs: DataFrame) -> DataFrame:
