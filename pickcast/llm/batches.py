@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Bytes of text that a numpy step works on at once; one longer text forms a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def word_table(is_word: Callable[[int], bool]) -> bytes:
@@ -50,12 +50,12 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
 
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list]],
               fields: list[T.StructField], keep: list[str], text_col: str = "text",
-              read: Sequence[str] = ()) -> DataFrame:
+              read: Sequence[str] = (), most: int = SLICE_BYTES) -> DataFrame:
     """Add computed columns to the kept ones, reading each text once.
 
     ``make`` runs once per task and returns the function from a slice of rows
     to one list or array per field. It also sees the columns in ``read``. A kept
-    column that has the name of a computed one gives way to it.
+    column that has the name of a computed one gives way to it. ``most`` bounds a slice's text in bytes.
     """
     new = {f.name for f in fields}
     keep = [c for c in keep if c not in new]
@@ -65,7 +65,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, most):
                 made = [pa.array(v, t) for v, t in zip(compute(part), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in keep] + made, names=[*keep, *(f.name for f in fields)])

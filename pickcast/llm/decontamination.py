@@ -16,6 +16,7 @@ from pickcast.llm.batches import ALNUM_WORDS, map_texts, utf8, words_of
 
 WIDTH = 10  # words in a row that count as a copied passage
 SAMPLED = 16  # every so many positions of the shard are kept to locate occurrences
+SHARD_BYTES = 4 << 20  # text under one index
 ITEM_BLOCK_BYTES = 64 << 20  # test items sent to the tasks at once; more items take more passes
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
@@ -237,7 +238,8 @@ def find_passages(docs: DataFrame, items: DataFrame, keep: list[str], text_col:
             return find
 
         carried = [*dict.fromkeys([*keep, text_col])]  # for a next pass
-        found = map_texts(found, make, fields, carried, text_col, read=["_spans", "_items"] if i else [])
+        found = map_texts(found, make, fields, carried, text_col, read=["_spans", "_items"] if i else [],
+                          most=SHARD_BYTES)
     return found.select(*keep, *(f.name for f in fields))
 
 
