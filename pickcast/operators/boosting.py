@@ -1,95 +1,220 @@
-"""Gradient-boosted regression trees with early stopping on a holdout.
+"""Regression trees boosted, or bagged, for many groups at once.
 
-MLlib's ``GBTRegressor`` fits the rounds (squared error, one tree per round,
-each tree a distributed level-wise fit). Early stopping is added around it:
+A training table is bounded by the calendar: days x hours x equipment types of one site. So one
+task fits one group's model, and a single Spark job fits the models of every site, target or run date
+side by side. A fitted model is a row of a model table, which can be saved, read again and
+joined to the rows to predict.
 
-1. fit ``patience + margin`` rounds and read the holdout RMSE after every
-   round with ``evaluateEachIteration`` (one distributed pass);
-2. if the best round is followed by ``patience`` rounds without a lower
-   holdout RMSE, stop; otherwise refit with twice the rounds (up to the cap);
-3. refit with exactly the best round's count. With no row or feature
-   sampling the fit is deterministic, so this equals the first ``best``
-   rounds of the longer fit: the model predicts from the best round.
-
-A round that adds the mean of several trees fitted to the same residuals
-with no row or column sampling adds that one tree, so "trees per round"
-settings without sampling are fitted with one tree per round.
-
-MLlib weighs the first tree by 1 and shrinks only later trees by the
-learning rate.
+Boosting starts from the training mean, fits each tree to the plain residuals and shrinks every tree by
+the learning rate. A round that adds the mean of several trees fitted to the same rows without sampling adds
+that one tree, so "trees per round" settings without sampling take one tree per round.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pickcast.operators.trees import MAX_BINS
-
-
-@dataclass
-class BoostResult:
-    model: GBTRegressionModel
-    best_round: int          # 1-based round with the lowest holdout RMSE (earliest on ties)
-    rounds_run: int          # rounds the stopping rule needed to see
-    train_rmse: list[float]  # after each round, for rounds 1..rounds_run
-    holdout_rmse: list[float]
-    stopped_early: bool
+TREE = "struct<feature: array<int>, threshold: array<double>, left: array<int>, value: array<double>, gain: array<double>, cover: array<int>>"
+MODEL_COLUMNS = f"levels array<string>, start double, best_round int, train_rmse array<double>, holdout_rmse array<double>, trees array<{TREE}>"
 
 
-def _gbt(rounds: int, lr: float, depth: int, label: str, features: str, seed: int) -> GBTRegressor:
-    return GBTRegressor(labelCol=label, featuresCol=features, lossType="squared", maxIter=rounds,
-                        stepSize=lr, maxDepth=depth, maxBins=MAX_BINS, subsamplingRate=1.0,
-                        featureSubsetStrategy="all", seed=seed)
+@dataclass(frozen=True)
+class BoostSettings:
+    """Boosting settings; the defaults are the production job's. Without patience all rounds are kept."""
+    lr: float = 0.01
+    depth: int = 7
+    max_rounds: int = 10_000
+    patience: int | None = 250
 
 
-def rmse_curve(model: GBTRegressionModel, df: DataFrame) -> list[float]:
-    """RMSE of the model truncated after each round, over ``df``."""
-    return [math.sqrt(x) for x in model.evaluateEachIteration(df, "squared")]
+class Bins:
+    """Predictors as numbers of their distinct training values, all in one range of cells."""
 
+    def __init__(self, x: np.ndarray, train: np.ndarray):
+        values = [np.unique(column[train]) for column in x.T]
+        sizes = np.array([len(v) for v in values])
+        self.first = np.cumsum(sizes) - sizes
+        self.feature = np.repeat(np.arange(len(sizes)), sizes)
+        between = [np.append((v[1:] + v[:-1]) / 2, np.inf) for v in values]
+        self.threshold = np.concatenate(between)
+        self.cells = np.stack([first + np.searchsorted(t, column) for first, t, column in
+                               zip(self.first, between, x.T, strict=True)], axis=1)
 
-def best_round(curve: list[float]) -> int:
-    """1-based index of the earliest minimum."""
-    best = min(curve)
-    return curve.index(best) + 1
 
+def grow_tree(bins: Bins, target: np.ndarray, weight: np.ndarray, depth: int, min_leaf: int = 1,
+              tried: int | None = None, rng: np.random.Generator | None = None) -> tuple[dict, np.ndarray]:
+    """A variance-reduction tree, and its prediction for every row.
 
-def stop_round(curve: list[float], patience: int) -> int | None:
-    """The round at which the patience rule stops, or None if it has not yet."""
-    best_value, best_at = math.inf, 0
-    for i, v in enumerate(curve, start=1):
-        if v < best_value:
-            best_value, best_at = v, i
-        elif i - best_at >= patience:
-            return i
-    return None
-
-
-def fit_boosted(train: DataFrame, holdout: DataFrame, label: str = "label", features: str = "features",
-                lr: float = 0.1, depth: int = 7, max_rounds: int = 100, patience: int | None = None,
-                margin: int = 10, seed: int = 1) -> BoostResult:
-    """Boost to the best holdout round under the patience rule (or a fixed round count).
-
-    ``train`` and ``holdout`` should be cached by the caller.
+    Rows of weight 0 teach nothing. ``tried`` limits each split to that many predictors drawn at random.
+    ``left`` is the number of a node's left child, the right one follows it; 0 marks a leaf.
     """
-    if patience is None:
-        model = _gbt(max_rounds, lr, depth, label, features, seed).fit(train)
-        hold = rmse_curve(model, holdout)
-        return BoostResult(model, max_rounds, max_rounds, rmse_curve(model, train), hold, False)
-    rounds = min(max_rounds, patience + margin)
-    while True:
-        model = _gbt(rounds, lr, depth, label, features, seed).fit(train)
-        hold = rmse_curve(model, holdout)
-        stop = stop_round(hold, patience)
-        if stop is not None or rounds >= max_rounds:
+    n_cells, taught = len(bins.feature), np.flatnonzero(weight)
+    cells, w, t = bins.cells[taught], weight[taught], (target * weight)[taught]
+    node = np.zeros(len(target), np.int64)  # of each row, over the whole tree
+    tree: dict[str, list] = {k: [] for k in ("feature", "threshold", "left", "value", "gain", "cover")}
+    begin, count = 0, 1
+    for level in range(depth + 1):
+        at = node[taught] - begin
+        open_ = at >= 0
+        at = at[open_]
+        n = np.bincount(at, w[open_], count)
+        total = np.bincount(at, t[open_], count)
+        value = total / np.maximum(n, 1)
+        tree["value"] += value.tolist()
+        tree["cover"] += n.astype(int).tolist()
+        gain = np.full(count, -np.inf)
+        if level < depth:
+            key = (at[:, None] * n_cells + cells[open_]).ravel()
+            spread = cells.shape[1]
+            sums = [np.bincount(key, np.repeat(x[open_], spread), count * n_cells).reshape(count, n_cells) for x in (w, t)]
+            lead = [np.concatenate([np.zeros((count, 1)), s.cumsum(axis=1)], axis=1) for s in sums]
+            n_left, left = (c[:, 1:] - c[:, bins.first][:, bins.feature] for c in lead)
+            n_right, right = n[:, None] - n_left, total[:, None] - left
+            with np.errstate(divide="ignore", invalid="ignore"):
+                drop = left ** 2 / n_left + right ** 2 / n_right - (total * value)[:, None]
+            drop[(n_left < min_leaf - 0.5) | (n_right < min_leaf - 0.5)] = -np.inf
+            if tried:
+                draw = rng.random((count, len(bins.first)))
+                drop[(draw > np.partition(draw, tried - 1, axis=1)[:, tried - 1:tried])[:, bins.feature]] = -np.inf
+            best = drop.argmax(axis=1)
+            gain = drop[np.arange(count), best]
+        splits = gain > 1e-9 * np.maximum(1, total * value)
+        number = np.cumsum(splits) - 1
+        child = np.where(splits, begin + count + 2 * number, 0)
+        tree["left"] += child.tolist()
+        tree["gain"] += np.where(splits, gain, 0).tolist()
+        chosen = np.where(splits, best, 0) if level < depth else np.zeros(count, np.int64)
+        tree["feature"] += np.where(splits, bins.feature[chosen], -1).tolist()
+        tree["threshold"] += np.where(splits, bins.threshold[chosen], 0).tolist()
+        if not splits.any():
             break
-        rounds = min(max_rounds, rounds * 2)
-    seen = stop if stop is not None else rounds
-    hold = hold[:seen]
-    train_curve = rmse_curve(model, train)[:seen]
-    best = best_round(hold)
-    final = model if best == rounds else _gbt(best, lr, depth, label, features, seed).fit(train)
-    return BoostResult(final, best, seen, train_curve, hold, stop is not None)
+        here = np.flatnonzero(node >= begin)
+        own = node[here] - begin
+        here, own = here[splits[own]], own[splits[own]]
+        node[here] = child[own] + (bins.cells[here, bins.feature[best[own]]] > best[own])
+        begin, count = begin + count, 2 * int(splits.sum())
+    return tree, np.array(tree["value"])[node]
+
+
+def tree_values(tree: dict, x: np.ndarray) -> np.ndarray:
+    """A tree's prediction for rows of predictors."""
+    left, feature, threshold = (np.array(tree[k]) for k in ("left", "feature", "threshold"))
+    node = np.zeros(len(x), np.int64)
+    while (inner := np.flatnonzero(left[node])).size:
+        at = node[inner]
+        node[inner] = left[at] + (x[inner, feature[at]] > threshold[at])
+    return np.array(tree["value"])[node]
+
+
+def _rmse(error: np.ndarray) -> float:
+    return float(np.sqrt(np.mean(error ** 2))) if len(error) else 0.0
+
+
+def boost(x: np.ndarray, y: np.ndarray, train: np.ndarray, settings: BoostSettings) -> dict:
+    """Add trees until ``patience`` rounds pass without a lower holdout RMSE; keep those up to the best round."""
+    bins, weight = Bins(x, train), train.astype(float)
+    start = float(y[train].mean())
+    predicted = np.full(len(y), start)
+    trees: list[dict] = []
+    curves: tuple[list[float], list[float]] = ([], [])
+    best, least = 0, np.inf
+    while len(trees) < settings.max_rounds and (settings.patience is None or len(trees) - best < settings.patience):
+        tree, values = grow_tree(bins, y - predicted, weight, settings.depth)
+        tree["value"] = [settings.lr * v for v in tree["value"]]
+        predicted += settings.lr * values
+        trees.append(tree)
+        for curve, rows in zip(curves, (train, ~train), strict=True):
+            curve.append(_rmse((y - predicted)[rows]))
+        if curves[1][-1] < least or settings.patience is None:
+            best, least = len(trees), curves[1][-1]
+    return {"start": start, "best_round": best, "train_rmse": curves[0], "holdout_rmse": curves[1], "trees": trees[:best]}
+
+
+def bag(x: np.ndarray, y: np.ndarray, train: np.ndarray, trees: int = 500, min_leaf: int = 5, seed: int = 1) -> np.ndarray:
+    """Mean prediction of bootstrap trees that try a third of the predictors at each split."""
+    bins, rng, rows = Bins(x, train), np.random.default_rng(seed), np.flatnonzero(train)
+    total = np.zeros(len(y))
+    for _ in range(trees):
+        weight = np.bincount(rng.choice(rows, len(rows)), minlength=len(y)).astype(float)
+        total += grow_tree(bins, y, weight, 30, min_leaf, max(x.shape[1] // 3, 1), rng)[1]
+    return total / trees
+
+
+def predictors(table: pa.Table, numeric: list[str], category: str | None, levels: list[str]) -> np.ndarray:
+    """An indicator for each level of the category, then the numeric columns."""
+    columns = [table.column(c).to_numpy().astype(float) for c in numeric]
+    values = np.array(table.column(category).to_pylist(), object) if category else None
+    return np.stack([*((values == level).astype(float) for level in levels), *columns], axis=1)
+
+
+def levels_of(table: pa.Table, category: str | None) -> list[str]:
+    """The category's levels in sorted order; a missing value is none of them."""
+    return sorted(set(table.column(category).to_pylist()) - {None}) if category else []
+
+
+def fit_boosted(rows: DataFrame, keys: list[str], settings: BoostSettings, numeric: list[str],
+                category: str | None = None, label: str = "label") -> DataFrame:
+    """One boosted model for each group of ``keys``, as a table of models.
+
+    ``is_train`` marks training rows; the others are the holdout. Rows with a null label are left out, and
+    groups without a training row get no model.
+    """
+    columns = [*keys, *([category] if category else []), *numeric, label, "is_train"]
+    schema = ", ".join([*(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys), MODEL_COLUMNS])
+    arrow = _arrow_schema(schema)
+
+    def fit(table: pa.Table) -> pa.Table:
+        train = table.column("is_train").to_numpy().astype(bool)
+        levels = levels_of(table.filter(table.column("is_train")), category)
+        made = None
+        if train.any():
+            y = table.column(label).to_numpy().astype(float)
+            made = {**{k: table.column(k)[0].as_py() for k in keys}, "levels": levels,
+                    **boost(predictors(table, numeric, category, levels), y, train, settings)}
+        return pa.Table.from_pylist([made] if made else [], schema=arrow)
+
+    return rows.select(columns).dropna(subset=[label]).groupBy(*keys).applyInArrow(fit, schema)
+
+
+def predict_boosted(models: DataFrame, rows: DataFrame, keys: list[str], numeric: list[str],
+                    category: str | None = None, output: str = "prediction") -> DataFrame:
+    """The rows with their group's model's prediction; groups without a model drop out."""
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema] + [f"{output} double"])
+    arrow = _arrow_schema(schema)
+
+    def predict(model: pa.Table, table: pa.Table) -> pa.Table:
+        if not model.num_rows or not table.num_rows:
+            return arrow.empty_table()
+        fitted = model.to_pylist()[0]
+        x = predictors(table, numeric, category, fitted["levels"])
+        total = np.full(len(x), fitted["start"])
+        for tree in fitted["trees"]:
+            total += tree_values(tree, x)
+        return table.append_column(output, pa.array(total))
+
+    return models.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(predict, schema)
+
+
+def _arrow_schema(ddl: str) -> pa.Schema:
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
+def importance_shares(models: DataFrame, numeric: list[str], category: str | None = None) -> DataFrame:
+    """Each predictor's share of squared-error drop, of rows and of number, over all splits of the models."""
+    names = F.concat(F.transform("levels", lambda v: F.concat(F.lit(f"{category}="), v)), F.array(*map(F.lit, numeric)))
+    splits = (models.select(names.alias("names"), F.explode("trees").alias("tree"))
+              .select("names", F.explode(F.arrays_zip("tree.feature", "tree.gain", "tree.cover")).alias("node"))
+              .filter("node.feature >= 0")
+              .groupBy(F.get("names", F.col("node.feature")).alias("feature"))
+              .agg(F.sum("node.gain").alias("gain"), F.sum("node.cover").alias("cover"), F.count("*").alias("frequency")))
+    total = splits.agg(*(F.sum(c).alias(f"all_{c}") for c in ("gain", "cover", "frequency")))
+    return splits.crossJoin(F.broadcast(total)).select(
+        "feature", *((F.col(c) / F.col(f"all_{c}")).alias(c) for c in ("gain", "cover", "frequency")))

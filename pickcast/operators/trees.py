@@ -1,9 +1,8 @@
 """Regression trees and forests with ``pyspark.ml``, and what their nodes tell.
 
 Fitting is MLlib's distributed level-wise learner. A fitted model's node
-table (saved by MLlib as Parquet) is read back as a DataFrame, so summaries
-such as importance are Spark aggregations over nodes. A model's node table
-is bounded by its tree sizes, not by the training rows.
+table (saved by MLlib as Parquet) is read back as a DataFrame; it is
+bounded by the tree's size, not by the training rows.
 """
 
 from __future__ import annotations
@@ -132,19 +131,3 @@ def tree_nodes_with_root_sse(spark: SparkSession, model, path: str | None = None
     for r in rows:
         r["root_sse"] = root
     return rows
-
-
-def importance_shares(nodes: DataFrame, feature_names: list[str], max_tree: int | None = None) -> DataFrame:
-    """Per feature: share of split gain (squared-error drop), cover (rows) and split count."""
-    spark = nodes.sparkSession
-    names = spark.createDataFrame(list(enumerate(feature_names)), "feature int, name string")
-    splits = nodes.where((F.col("feature") >= 0) & (F.col("sse_drop") > 0))
-    if max_tree is not None:
-        splits = splits.where(F.col("tree") < max_tree)
-    per = splits.groupBy("feature").agg(F.sum("sse_drop").alias("g"), F.sum("count").alias("c"),
-                                        F.count(F.lit(1)).alias("f"))
-    totals = per.agg(F.sum("g").alias("tg"), F.sum("c").alias("tc"), F.sum("f").alias("tf"))
-    return (per.crossJoin(F.broadcast(totals)).join(F.broadcast(names), "feature")
-            .select(F.col("name").alias("feature"), (F.col("g") / F.col("tg")).alias("gain"),
-                    (F.col("c") / F.col("tc")).alias("cover"),
-                    (F.col("f") / F.col("tf")).alias("frequency")))

@@ -8,23 +8,20 @@ column expressions or ``transform`` calls evaluated where the rows are.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickcast.operators import volume as volume_ops
-from pickcast.operators.boosting import BoostResult, fit_boosted, rmse_curve
+from pickcast.operators.boosting import BoostSettings, fit_boosted, importance_shares, predict_boosted
 from pickcast.operators.features import cached_for_fitting, minmax_scale, minmax_unscale, range_row
 from pickcast.operators.linear import coefficient_table, fit_ols, ols_prediction
 from pickcast.operators.metrics import binned_residuals, compare_models as compare_errors
 from pickcast.operators.neural import fit_network, forward_column
 from pickcast.operators.split import stratified_split
 from pickcast.operators.trees import (
-    fit_forest, fit_tree, importance_shares, node_table, pruned_leaves, tree_nodes_with_root_sse)
+    fit_forest, fit_tree, pruned_leaves, tree_nodes_with_root_sse)
 from pickcast.schemas import FILE_PREDICTORS, NUMERIC_PREDICTORS
-from pickcast.plans.fitted import shared_fit
 from pickcast.session import checkpoint_dir
 from pickcast.sources.tables import Tables
 
@@ -144,42 +141,22 @@ def neural_net_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- boosting ------------------------------------------------------------------------------
 
-@dataclass
-class EquipmentBoost:
-    assembler: VectorAssembler
-    model: object
-    result: BoostResult
-    rows: DataFrame
-
-
 def boost_equipment(spark: SparkSession, base_dir: str, warehouse: int = 3, building: int = 2,
-                    equip: str = "PALLETJACK", seed: int = 222, lr: float = 0.1, depth: int = 7,
-                    max_rounds: int = 100_000, patience: int = 100) -> EquipmentBoost:
-    """The notebook's final boosted model: best holdout round under a patience rule.
-
-    Fitted once per application for the same tables and settings.
-    """
-    key = ("equipment_boost", base_dir, warehouse, building, equip, seed, lr, depth, max_rounds, patience)
-    return shared_fit(spark, key, lambda: _boost_equipment(
-        spark, base_dir, warehouse, building, equip, seed, lr, depth, max_rounds, patience))
-
-
-def _boost_equipment(spark, base_dir, warehouse, building, equip, seed, lr, depth, max_rounds,
-                     patience) -> EquipmentBoost:
+                    equip: str = "PALLETJACK", seed: int = 222,
+                    settings: BoostSettings = BoostSettings(0.1, 7, 100_000, 100)) -> tuple[DataFrame, DataFrame]:
+    """The notebook's boosted model, as a table of one model, and the rows of its split."""
+    checkpoint_dir(spark)
     split = equipment_split(spark, base_dir, seed, warehouse=warehouse, building=building, equip=equip)
-    asm, rows = assemble(split)
-    rows = rows.cache()
-    result = fit_boosted(rows.where("is_train"), rows.where("not is_train"), "label", "features",
-                         lr, depth, max_rounds, patience, seed=1)
-    return EquipmentBoost(asm, result.model, result, rows)
+    rows = split.withColumn("equip", F.lit(equip))
+    return fit_boosted(rows, ["equip"], settings, PREDICTORS, label="boxes").checkpoint(), rows
 
 
 def boosting_learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Training and holdout RMSE after every round up to the stop, with the best round flagged."""
-    fitted = boost_equipment(spark, base_dir)
-    r = fitted.result
-    data = [(i + 1, r.train_rmse[i], r.holdout_rmse[i], i + 1 == r.best_round) for i in range(r.rounds_run)]
-    return spark.createDataFrame(data, "round int, train_rmse double, holdout_rmse double, is_best boolean")
+    models, _ = boost_equipment(spark, base_dir)
+    rounds = models.select("best_round", F.posexplode(F.arrays_zip("train_rmse", "holdout_rmse")).alias("at", "of"))
+    return rounds.select((F.col("at") + 1).alias("round"), "of.train_rmse", "of.holdout_rmse",
+                         (F.col("at") + 1 == F.col("best_round")).alias("is_best"))
 
 
 # Settings of the notebook's boosting examples: (setting, rounds, trees per round, learning rate).
@@ -193,27 +170,22 @@ def boosting_sweep(spark: SparkSession, base_dir: str, depth: int = 7) -> DataFr
     model of ``k`` rounds is the first ``k`` rounds of the longest one: one
     fit serves all settings, read off its per-round error curves.
     """
-    split = equipment_split(spark, base_dir)
-    _, rows = assemble(split)
-    rows = rows.cache()
-    longest = max(s[1] for s in SWEEP_SETTINGS)
-    result = fit_boosted(rows.where("is_train"), rows.where("not is_train"), "label", "features",
-                         0.1, depth, longest, None, seed=1)
-    data = [(s, n, k, lr, result.train_rmse[n - 1], result.holdout_rmse[n - 1])
-            for s, n, k, lr in SWEEP_SETTINGS]
-    return spark.createDataFrame(
-        data, "setting int, rounds int, trees_per_round int, learning_rate double, "
-              "train_rmse double, holdout_rmse double")
-
-
-def boosted_holdout(fitted: EquipmentBoost) -> DataFrame:
-    scored = fitted.model.transform(fitted.rows)
-    return _holdout_rows(scored, F.col("prediction"))
+    longest = max(rounds for _, rounds, _, _ in SWEEP_SETTINGS)
+    models, _ = boost_equipment(spark, base_dir, settings=BoostSettings(0.1, depth, longest, None))
+    settings = spark.createDataFrame(SWEEP_SETTINGS, "setting int, rounds int, trees_per_round int, learning_rate double")
+    return settings.crossJoin(models).select(*settings.columns, *(
+        F.get(c, F.col("rounds") - 1).alias(c) for c in ("train_rmse", "holdout_rmse")))
+
+
+def boosted_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of the notebook's split with the boosted model's ``prediction``."""
+    models, rows = boost_equipment(spark, base_dir)
+    return predict_boosted(models, rows, ["equip"], PREDICTORS)
 
 
 def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Binned actual-versus-predicted summary of the boosted model on the holdout."""
-    return binned_residuals(boosted_holdout(boost_equipment(spark, base_dir)))
+    return binned_residuals(_holdout_rows(boosted_rows(spark, base_dir), F.col("prediction")))
 
 
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,8 +195,7 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     tree = tree_prediction(tree_leaves(split))
     forest = forest_scored(split).select(*KEYS, F.col("prediction").alias("forest"))
     net = network_scored(split).select(*KEYS, F.col("prediction").alias("neural_net"))
-    fitted = boost_equipment(spark, base_dir)
-    boosted = fitted.model.transform(fitted.rows).select(*KEYS, F.col("prediction").alias("boosted"))
+    boosted = boosted_rows(spark, base_dir).select(*KEYS, F.col("prediction").alias("boosted"))
     hold = (split.where(~F.col("is_train"))
             .select(*KEYS, *PREDICTORS, "boxes", linear.alias("linear"), tree.alias("tree"))
             .join(forest, KEYS).join(net, KEYS).join(boosted, KEYS))
@@ -232,18 +203,12 @@ def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
     return compare_errors(hold, "boxes", names).select("model", "n", "mse", "rmse")
 
 
-def boosted_feature_importance(spark: SparkSession, base_dir: str, as_of="2019-01-02",
-                               warehouse: int = 3, building: int = 2) -> DataFrame:
+def boosted_feature_importance(spark: SparkSession, base_dir: str, warehouse: int = 3, building: int = 2,
+                               settings: BoostSettings | None = None) -> DataFrame:
     """Share of gain, cover and splits per feature in the production boxes model."""
-    from pickcast.operators.features import feature_names
-    from pickcast.plans.forecast import BoostSettings, site_models
+    t = Tables(spark, base_dir)
     checkpoint_dir(spark)
-    models = site_models(spark, base_dir, warehouse, building, BoostSettings())
-    nodes = node_table(spark, models.boxes.model)
-    names = feature_names(models.encoder)
-    return importance_shares(nodes, names, models.boxes.best_round)
-
-
-__all__ = ["linear_volume_coefficients", "linear_volume_holdout", "regression_tree_segments",
-           "random_forest_holdout", "neural_net_holdout", "boosting_learning_curve", "boosting_sweep",
-           "actual_vs_predicted", "compare_models", "boosted_feature_importance", "rmse_curve"]
+    volume = volume_ops.hourly_volume(t.case_history, t.workdays, warehouse, building)
+    rows = stratified_split(volume, ["work_date", "equip", "hour"], "boxes", 0.75, 111).withColumn("site", F.lit(warehouse))
+    models = fit_boosted(rows, ["site"], settings or BoostSettings(), PREDICTORS, "equip", "boxes").checkpoint()
+    return importance_shares(models, PREDICTORS, "equip")

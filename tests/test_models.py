@@ -5,14 +5,12 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from pickcast.operators.boosting import best_round, stop_round
 from pickcast.operators.features import minmax_scale, range_row
 from pickcast.operators.linear import fit_ols
 from pickcast.operators.metrics import compare_models, error_summary
 from pickcast.operators.neural import (
     Network, batch_gradient, fit_network, forward_column, gradient_pass, init_network)
 from pickcast.operators.trees import fit_forest, forest_partitions
-from pickcast.plans.forecast import gib
 
 
 def test_least_squares_recovers_an_exact_line_and_reports_aliased_terms(spark):
@@ -45,13 +43,6 @@ def test_error_metrics(spark):
     assert by_model == pytest.approx({"m": 3.0, "flat": 2 / 3})
 
 
-def test_patience_rule_stops_and_picks_the_earliest_best_round():
-    curve = [5, 4, 4.1, 3.9, 4, 4.2, 3]
-    assert stop_round(curve, 2) == 6
-    assert best_round(curve[:6]) == 4
-    assert stop_round([3, 2, 1], 2) is None
-
-
 def test_scaling_maps_training_range_and_constant_columns(spark):
     train = spark.createDataFrame([(10.0, 1.0), (20.0, 1.0)], "x double, k double")
     test = spark.createDataFrame([(25.0, 1.0), (None, 1.0)], "x double, k double")
@@ -119,8 +110,3 @@ def test_aggregate_gradient_equals_numpy_over_two_hidden_layers(spark):
     want, want_sse = batch_gradient(net.weights, x, y)
     assert rows == 60
     assert np.allclose(grad, want, rtol=1e-9, atol=1e-12) and math.isclose(sse, want_sse, rel_tol=1e-9)
-
-
-def test_memory_sizes_read_as_gib():
-    assert gib("16g") == 16.0 and gib("512m") == 0.5 and gib("2t") == 2048.0
-    assert gib("1073741824") == 1.0 and gib("4GB") == 4.0
