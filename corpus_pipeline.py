@@ -30,8 +30,9 @@ def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on all labels, does not reject."""
     model = fit_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return score_toxicity(rows, model, ["row"]).filter(F.col("score") < TOXIC).select("row.*")
+    rows = docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("rest"), "text")
+    kept = score_toxicity(rows, model, ["rest", "text"]).filter(F.col("score") < TOXIC)
+    return kept.select("rest.*", "text").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

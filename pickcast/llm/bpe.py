@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -74,9 +75,9 @@ class BytePairCoder:
         self.window = 2 * self.lookahead + 2 * max(map(len, self.token_bytes.values()))
         self.any_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.longest_special = max(map(len, self.special), default=0)
-        self.piece_ids = _Memory(lambda piece: self._whole(piece.encode()))
-        self.spaced_ids = _Memory(lambda unit: tuple(chain.from_iterable(
-            map(self.piece_ids.__getitem__, PIECES.findall(" " + unit)))))
+        # Both remember tokens as packed 32-bit numbers, a fraction of what tuples take.
+        self.piece_ids = _Memory(lambda piece: np.array(self._whole(piece.encode()), np.int32).tobytes())
+        self.spaced_ids = _Memory(lambda unit: b"".join(map(self.piece_ids.__getitem__, PIECES.findall(" " + unit))))
 
     def _sufficient_lookahead(self, pairs: list[tuple[int, int, int]]) -> int:
         """Bytes after a token's end that can decide whether it comes about.
@@ -116,7 +117,7 @@ class BytePairCoder:
                 return
             yield token
 
-    def _whole(self, data: bytes) -> tuple[int, ...]:
+    def _whole(self, data: bytes) -> list[int]:
         """Tokens of one piece of any length."""
         ids: list[int] = []
         start = 0
@@ -124,7 +125,7 @@ class BytePairCoder:
             for token in self._settled(data, start):
                 ids.append(token)
                 start += len(self.token_bytes[token])
-        return *ids, *self._merge(data[start:])
+        return ids + self._merge(data[start:])
 
     def stream(self, chunks: Iterable[str]) -> Iterator[int]:
         """Token ids of the text that the chunks make up, each given out once it is final."""
@@ -133,7 +134,7 @@ class BytePairCoder:
             text += chunk or ""
             while found := self.any_special.search(text):
                 for piece in PIECES.findall(text[:found.start()]):
-                    yield from self.piece_ids[piece]
+                    yield from memoryview(self.piece_ids[piece]).cast("i")
                 yield self.special[found[0]]
                 text = text[found.end():]
             cut = len(text) - self.longest_special if chunk is not None else len(text)
@@ -141,7 +142,7 @@ class BytePairCoder:
             for piece in PIECES.finditer(text, 0, max(cut, 0)):
                 if chunk is not None and piece.end() > cut - SETTLED:
                     break
-                yield from self.piece_ids[piece[0]]
+                yield from memoryview(self.piece_ids[piece[0]]).cast("i")
                 start = piece.end()
             text = text[start:]
             if chunk is not None and len(text) > 4 * self.window + self.longest_special:
@@ -160,19 +161,18 @@ class BytePairCoder:
                     done = len(ids), start
         return ids[:done[0]], data[done[1]:].decode() + text[-keep:]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text. Spaces between words part it into strings whose tokens are remembered."""
         if WIDE_GAP.search(text) or self.any_special.search(text):
-            return list(self.stream(text[i:i + BLOCK] for i in range(0, len(text), BLOCK)))
+            return np.fromiter(self.stream(text[i:i + BLOCK] for i in range(0, len(text), BLOCK)), np.int32)
         first, *rest = text.split(" ")
-        ids = [i for piece in PIECES.findall(first) for i in self.piece_ids[piece]]
-        ids.extend(chain.from_iterable(map(self.spaced_ids.__getitem__, rest)))
-        return ids
+        packed = [*map(self.piece_ids.__getitem__, PIECES.findall(first)), *map(self.spaced_ids.__getitem__, rest)]
+        return np.frombuffer(b"".join(packed), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of token ids. A character's bytes may lie in several tokens; invalid ones become U+FFFD."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
-        parts = [state.decode(b"".join(map(self.token_bytes.__getitem__, ids[i:i + BLOCK])))
+        parts = [state.decode(b"".join(map(self.token_bytes.__getitem__, ids[i:i + BLOCK].tolist())))
                  for i in range(0, len(ids), BLOCK)]
         return "".join(parts) + state.decode(b"", True)
 
