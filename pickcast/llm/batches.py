@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 # Bytes of text that a numpy step works on at once; one longer text forms a slice of its own.
 SLICE_BYTES = 1 << 20
+# Bytes of rows that Spark hands to Python at once. Its default of 64 MB is held several times over in each task.
+BATCH_BYTES = 4 << 20
 
 
 def word_table(is_word: Callable[[int], bool]) -> bytes:
@@ -48,6 +50,12 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         yield batch.slice(start)
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """The same table, after limiting the session's Arrow batches to ``BATCH_BYTES``."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list]],
               fields: list[T.StructField], keep: list[str], text_col: str = "text",
               read: Sequence[str] = (), most: int = SLICE_BYTES) -> DataFrame:
@@ -69,8 +77,9 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list]
                 made = [pa.array(v, t) for v, t in zip(compute(part), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(c) for c in keep] + made, names=[*keep, *(f.name for f in fields)])
+        pa.default_memory_pool().release_unused()  # the worker process lives on
 
-    return df.select(*dict.fromkeys([*keep, text_col, *read])).mapInArrow(run, schema)
+    return small_batches(df).select(*dict.fromkeys([*keep, text_col, *read])).mapInArrow(run, schema)
 
 
 def _arrow(kind: T.DataType) -> pa.DataType:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pickcast.llm.batches import map_texts, slices, utf8
+from pickcast.llm.batches import map_texts, slices, small_batches, utf8
 from pickcast.llm.rolling import span_hashes
 
 GRAM = 20
@@ -200,7 +200,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
                 keys = [rows.column(c).take(pa.array(owner)) for c in KEY]
                 yield pa.RecordBatch.from_arrays([*keys, pa.array(gram)], names=[*KEY, "gram"])
 
-    grams = docs.mapInArrow(list_grams, "order long, text_key long, gram long")
+    grams = small_batches(docs).mapInArrow(list_grams, "order long, text_key long, gram long")
     twice = grams.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
     wanted = grams.join(twice, "gram").groupBy(*KEY).agg(F.collect_set("gram").alias("grams"))
 
