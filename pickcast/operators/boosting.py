@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TREES_PER_TASK = 25
 TREE = "struct<feature: array<int>, threshold: array<double>, left: array<int>, value: array<double>, gain: array<double>, cover: array<int>>"
 MODEL_COLUMNS = f"levels array<string>, start double, best_round int, train_rmse array<double>, holdout_rmse array<double>, trees array<{TREE}>"
 
@@ -200,6 +201,25 @@ def predict_boosted(models: DataFrame, rows: DataFrame, keys: list[str], numeric
     return models.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(predict, schema)
 
 
+def forest_predictions(rows: DataFrame, keys: list[str], numeric: list[str], label: str, trees: int = 500) -> DataFrame:
+    """The rows with the mean ``prediction`` of bootstrap trees fitted on those with ``is_train``.
+
+    Trees are grown in blocks, each by a task with its own seed, so the result doesn't depend on the cluster.
+    """
+    blocks = rows.sparkSession.range(-(-trees // TREES_PER_TASK)).withColumnRenamed("id", "block")
+    schema = ", ".join([*(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys), "prediction double"])
+
+    def fit(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(k, "ascending") for k in keys])
+        y, train = (table.column(c).to_numpy().astype(float) for c in (label, "is_train"))
+        mean = bag(predictors(table, numeric, None, []), y, train > 0, TREES_PER_TASK, seed=table.column("block")[0].as_py())
+        return table.select(keys).append_column("prediction", pa.array(mean))
+
+    wanted = list(dict.fromkeys([*keys, *numeric, label, "is_train"]))
+    return rows.join(rows.select(*wanted).crossJoin(blocks).groupBy("block").applyInArrow(fit, schema)
+                     .groupBy(*keys).agg(F.avg("prediction").alias("prediction")), keys)
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType

@@ -159,26 +159,16 @@ def hourly_volume_asof(history: DataFrame, workdays: DataFrame, cutoff,
     return hourly_volume(seen, workdays, warehouse, building)
 
 
-def distinct_cases_by_month(history: DataFrame, rsd: float = 0.01,
-                            exact_below: int = 1000) -> DataFrame:
-    """Rows and approximately distinct boxes per site and month.
+def distinct_cases_by_month(history: DataFrame, precision: int = 14) -> DataFrame:
+    """Rows and approximately distinct boxes per site and month, from one sketch per group.
 
-    HyperLogLog sketches give the distinct count with one partial aggregate.
-    Groups whose estimate is small are recounted exactly (on those groups
-    only), so small sites are reported without sketch error.
+    A sketch lists the hashes of a small group, so small counts come out exact; the standard error of large
+    ones is about 1.04 / sqrt(2 ** ``precision``).
     """
-    rows = history.where(F.col("avail_date").isNotNull()).select(
-        "warehouse", F.trunc("avail_date", "month").alias("month_start"), "case_id")
-    approx = rows.groupBy("warehouse", "month_start").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("case_id", rsd).alias("approx_cases"))
-    small = approx.where(F.col("approx_cases") < exact_below).select("warehouse", "month_start")
-    exact = (rows.join(maybe_broadcast(small), ["warehouse", "month_start"], "left_semi")
-             .distinct()
-             .groupBy("warehouse", "month_start").agg(F.count(F.lit(1)).alias("exact_cases")))
-    out = approx.join(exact, ["warehouse", "month_start"], "left")
-    return out.select("warehouse", "month_start", "n_rows",
-                      F.coalesce("exact_cases", "approx_cases").cast("long").alias("distinct_cases"))
+    return history.where(F.col("avail_date").isNotNull()).groupBy(
+        "warehouse", F.trunc("avail_date", "month").alias("month_start")).agg(
+        F.count("*").alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("case_id", F.lit(precision))).alias("distinct_cases"))
 
 
 def box_size_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:

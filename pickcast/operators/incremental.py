@@ -1,16 +1,9 @@
 """Incremental refresh of a stored hourly volume table.
 
-The stored table is partitioned by ``work_date`` and comes with a high mark:
-the greatest ``loaded_at`` already folded in. A refresh aggregates only rows
-loaded after the mark, adds their counts to the cells they touch (counts and
-cube sums are additive), rewrites only the touched date partitions, and then
-moves the mark. Folding the same rows twice is prevented by the mark; with no
-new rows the refresh writes nothing.
-
-The table and the mark are two writes, so a crash between them leaves the
-mark behind the table; rerunning would then double count the last delta.
-The merged partitions are checkpointed before the overwrite so the rewrite
-never reads the files it replaces.
+The stored table is partitioned by ``work_date`` and comes with a high mark: the greatest ``loaded_at`` that
+it knows. A refresh finds the dates of rows loaded after the mark, recounts those dates from the whole history
+up to the new mark, rewrites their partitions, and then moves the mark. A refresh that stops between the
+two writes is simply repeated: recounting gives the same rows again.
 """
 
 from __future__ import annotations
@@ -21,10 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pickcast.operators.joins import with_calendar
-from pickcast.session import checkpoint_dir
-from pickcast.operators.volume import (
-    HOURLY_COLUMNS, calendar_features, volume_by_cell)
+from pickcast.operators.volume import HOURLY_COLUMNS, hourly_volume, kept_history
 
 _STATE_SCHEMA = T.StructType([
     T.StructField("equip", T.StringType()), T.StructField("hour", T.IntegerType()),
@@ -63,24 +53,13 @@ def write_volume_state(spark: SparkSession, table: DataFrame, mark: dt.datetime,
 
 def refresh_hourly_volume(spark: SparkSession, history: DataFrame, workdays: DataFrame, path: str,
                           warehouse: int = 3, building: int = 2) -> DataFrame:
-    """Fold rows loaded after the stored high mark into the stored table; return it."""
-    checkpoint_dir(spark)
+    """Bring the stored table up to the newest row of the history; return it."""
     mark = read_mark(spark, path)
-    new_rows = history.where(F.col("loaded_at") > F.lit(mark)).persist()
-    try:
-        new_mark = new_rows.agg(F.max("loaded_at")).first()[0]
-        if new_mark is None:
-            return read_state(spark, path)
-        cells = volume_by_cell(new_rows, warehouse, building)
-        delta = with_calendar(cells, calendar_features(workdays), "avail_date").select(*HOURLY_COLUMNS)
-        touched = delta.select("work_date").distinct()
-        stored = read_state(spark, path).join(touched, "work_date", "left_semi")
-        keys = [c for c in HOURLY_COLUMNS if c not in ("boxes", "cube_total")]
-        merged = stored.unionByName(delta).groupBy(*keys).agg(
-            F.sum("boxes").cast("long").alias("boxes"),
-            F.sum("cube_total").cast("long").alias("cube_total"))
-        _write_table(merged.checkpoint(eager=True), path)
+    new_rows = history.where(F.col("loaded_at") > F.lit(mark))
+    new_mark = new_rows.agg(F.max("loaded_at")).first()[0]
+    if new_mark is not None:
+        touched = kept_history(new_rows, warehouse, building).select("avail_date").distinct()
+        known = history.where(F.col("loaded_at") <= F.lit(new_mark)).join(touched, "avail_date", "left_semi")
+        _write_table(hourly_volume(known, workdays, warehouse, building), path)
         _write_mark(spark, new_mark, path)
-    finally:
-        new_rows.unpersist()
     return read_state(spark, path)

@@ -1,7 +1,7 @@
 """Feed-forward regression networks with logistic units, trained on Spark.
 
-``pyspark.ml`` has no regression network, so training is written as a
-distributed full-batch loop: each step is one Spark job in which every
+``pyspark.ml`` has no regression network, so training is a full-batch loop. A table
+that fits one task is trained inside it. For a larger one, each step is one Spark job in which every
 partition sums the gradient of the squared error over its rows (NumPy over
 Arrow batches) and returns one small vector; the driver adds those vectors
 and updates the weights with resilient backpropagation (Riedmiller and Braun,
@@ -13,6 +13,7 @@ whole-stage codegen with no Python at all.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,7 +21,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows per partition in the gradient passes: small sets use few tasks, large ones all cores.
+log = logging.getLogger(__name__)
+
+# Rows that one task trains on by itself.
 ROWS_PER_PARTITION = 50_000
 
 
@@ -104,27 +107,19 @@ def gradient_pass(df: DataFrame, sizes: list[int], flat: np.ndarray, features: l
     return grad, sum(p["sse"] for p in parts), sum(p["rows"] for p in parts)
 
 
-def fit_network(train: DataFrame, features: list[str], label: str, hidden: list[int],
-                seed: int = 1, max_steps: int = 300, threshold: float = 0.01,
-                step_init: float = 0.1, step_max: float = 50.0) -> Network:
-    """Fit on scaled, complete rows by full-batch Rprop+ (with weight backtracking).
+def descend(gradient, net: Network, max_steps: int, threshold: float, step_init: float = 0.1,
+            step_max: float = 50.0) -> Network:
+    """Full-batch Rprop+ (with weight backtracking) until every partial derivative is below ``threshold``.
 
-    Stops when every partial derivative is below ``threshold`` or after
-    ``max_steps`` distributed gradient passes; ``converged`` tells which.
-    ``train`` should be cached by the caller: every step reads it.
+    ``gradient`` returns the gradient and the error at given flat weights.
     """
-    rows = train.count()
-    parallelism = train.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallelism, rows // ROWS_PER_PARTITION + 1))
-    train = train.select(*features, label).coalesce(parts).cache()
-    net = init_network([len(features)] + list(hidden) + [1], seed)
     w = net.flat()
     step = np.full(w.size, step_init)
     prev_grad = np.zeros(w.size)
     prev_change = np.zeros(w.size)
     prev_err = np.inf
     for it in range(max_steps):
-        grad, err, _ = gradient_pass(train, net.sizes, w, features, label)
+        grad, err = gradient(w)
         net.history.append(err)
         net.steps = it + 1
         if np.max(np.abs(grad)) < threshold:
@@ -142,11 +137,42 @@ def fit_network(train: DataFrame, features: list[str], label: str, hidden: list[
         grad = np.where(shrink, 0.0, grad)
         w = w + change
         prev_grad, prev_change, prev_err = grad, change, err
-    train.unpersist()
     net.weights = Network.unflatten(net.sizes, w)
     return net
 
 
+def fit_network(train: DataFrame, features: list[str], label: str, hidden: list[int],
+                seed: int = 1, max_steps: int = 100_000, threshold: float = 0.01) -> Network:
+    """Fit on scaled, complete rows until the gradient falls below ``threshold``.
+
+    Up to ``ROWS_PER_PARTITION`` rows, all steps run inside one task. More rows stay spread over tasks, and each
+    step is one pass over them. A fit that reaches ``max_steps`` first is logged as not converged.
+    """
+    net = init_network([len(features), *hidden, 1], seed)
+    rows = train.select(*features, label)
+    if rows.limit(ROWS_PER_PARTITION + 1).count() <= ROWS_PER_PARTITION:
+
+        def fit(batches):
+            table = pd.concat(batches)
+            table = table.sort_values([*features, label])  # the same sums in whatever order rows arrive
+            x, y = table[features].to_numpy(float), table[label].to_numpy(float)
+            done = descend(lambda w: batch_gradient(Network.unflatten(net.sizes, w), x, y), net, max_steps, threshold)
+            yield pd.DataFrame({"weights": [done.flat().tolist()], "steps": [done.steps],
+                                "converged": [done.converged], "history": [done.history]})
+
+        made = rows.coalesce(1).mapInPandas(
+            fit, "weights array<double>, steps int, converged boolean, history array<double>").first()
+        net = Network(net.sizes, Network.unflatten(net.sizes, np.array(made["weights"])), made["steps"],
+                      made["converged"], made["history"])
+    else:
+        rows = rows.cache()
+        net = descend(lambda w: gradient_pass(rows, net.sizes, w, features, label)[:2], net, max_steps, threshold)
+        rows.unpersist()
+    if not net.converged:
+        log.warning("network did not converge in %s steps", net.steps)
+    return net
+
+
 def _sigmoid_col(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 

@@ -27,36 +27,30 @@ def fit_tree(train: DataFrame, label: str = "label", features: str = "features",
                                  maxBins=MAX_BINS, seed=seed).fit(train)
 
 
-# Row-tree visits per task in one pass of a forest fit. Every pass aggregates
-# each row once per tree of the node group, so a forest's work per row is its
-# tree count, and a small training table is spread over more tasks than a
-# boosting fit (one tree per pass) would want.
-FOREST_VISITS_PER_TASK = 100_000
+# Row-tree visits per task in one pass of a forest fit: every pass reads each row once per tree.
+FOREST_VISITS_PER_TASK = 250_000
 
 
-def forest_partitions(rows: int, trees: int, slots: int) -> int:
-    """Tasks for a forest fit: enough work per task, never more than the slots."""
-    return max(1, min(slots, -(-rows * trees // FOREST_VISITS_PER_TASK)))
+def forest_partitions(rows: int, trees: int) -> int:
+    """Tasks for a forest fit. MLlib seeds its draws per task, so the number must not follow the cluster."""
+    return max(1, -(-rows * trees // FOREST_VISITS_PER_TASK))
 
 
 def fit_forest(train: DataFrame, n_predictors: int, label: str = "label", features: str = "features",
-               trees: int = 500, min_leaf: int = 5, max_depth: int = 15, seed: int = 1):
+               trees: int = 500, min_leaf: int = 5, max_depth: int = 30, seed: int = 1):
     """Bootstrap forest: a third of the predictors tried per split, mean of the trees.
 
-    The training rows are re-spread (and cached) over ``forest_partitions``
-    tasks for the fit and released after it.
+    The training rows are dealt over ``forest_partitions`` tasks by their content for the fit.
     """
-    slots = train.sparkSession.sparkContext.defaultParallelism
-    parts = forest_partitions(train.count(), trees, slots)
-    spread = train.repartition(parts).cache() if parts != train.rdd.getNumPartitions() else train
+    spread = train.repartition(forest_partitions(train.count(), trees), features, label).sortWithinPartitions(
+        F.hash(features), label).cache()
     try:
         return RandomForestRegressor(
             labelCol=label, featuresCol=features, numTrees=trees, bootstrap=True, subsamplingRate=1.0,
             featureSubsetStrategy=str(max(n_predictors // 3, 1)), minInstancesPerNode=min_leaf,
-            maxDepth=max_depth, maxBins=MAX_BINS, seed=seed).fit(spread)
+            maxDepth=max_depth, maxBins=MAX_BINS, maxMemoryInMB=1024, seed=seed).fit(spread)
     finally:
-        if spread is not train:
-            spread.unpersist()
+        spread.unpersist()
 
 
 def node_table(spark: SparkSession, model, path: str | None = None) -> DataFrame:

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickcast.operators import volume as volume_ops
-from pickcast.operators.boosting import BoostSettings, fit_boosted, importance_shares, predict_boosted
+from pickcast.operators.boosting import (
+    BoostSettings, fit_boosted, forest_predictions, importance_shares, predict_boosted)
 from pickcast.operators.features import cached_for_fitting, minmax_scale, minmax_unscale, range_row
 from pickcast.operators.linear import coefficient_table, fit_ols, ols_prediction
 from pickcast.operators.metrics import binned_residuals, compare_models as compare_errors
 from pickcast.operators.neural import fit_network, forward_column
 from pickcast.operators.split import stratified_split
 from pickcast.operators.trees import (
-    fit_forest, fit_tree, pruned_leaves, tree_nodes_with_root_sse)
+    fit_tree, pruned_leaves, tree_nodes_with_root_sse)
 from pickcast.schemas import FILE_PREDICTORS, NUMERIC_PREDICTORS
 from pickcast.session import checkpoint_dir
 from pickcast.sources.tables import Tables
@@ -104,9 +105,8 @@ def regression_tree_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- random forest -------------------------------------------------------------------------
 
 def forest_scored(split: DataFrame, trees: int = 500) -> DataFrame:
-    _, rows = assemble(split)
-    model = fit_forest(rows.where("is_train"), len(PREDICTORS), trees=trees)
-    return model.transform(rows)
+    """The rows with the ``prediction`` of a bootstrap forest fitted on the training rows."""
+    return forest_predictions(split, KEYS, PREDICTORS, "boxes", trees)
 
 
 def random_forest_holdout(spark: SparkSession, base_dir: str) -> DataFrame:

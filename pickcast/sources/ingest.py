@@ -62,11 +62,7 @@ def ingest_history(spark: SparkSession, history: DataFrame, sites: DataFrame,
                    clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Check, classify and land the history; return (accepted, quarantined) as read back."""
     history = check_schema(history, CASE_HISTORY, "case_history")
-    classified = classify_history(history, sites).persist()
-    try:
-        land_history(accepted_rows(classified), clean_path)
-        (rejected_rows(classified).coalesce(max(1, spark.sparkContext.defaultParallelism))
-         .write.mode("overwrite").parquet(quarantine_path))
-    finally:
-        classified.unpersist()
+    classified = classify_history(history, sites)
+    land_history(accepted_rows(classified), clean_path)
+    rejected_rows(classified).write.mode("overwrite").parquet(quarantine_path)
     return read_landed_history(spark, clean_path), spark.read.parquet(quarantine_path)

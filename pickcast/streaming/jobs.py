@@ -106,16 +106,15 @@ def read_published_stream(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def stream_late_alerts(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
-                       watermark: str = "1 day", files_per_batch: int = 1, available_now: bool = True):
+                       files_per_batch: int = 1, available_now: bool = True):
     """Per site and load hour: arriving rows, and those late for their availability date.
 
-    Rows arrive in load order, so a watermark on ``loaded_at`` bounds the
-    window state without dropping rows; windows with no arrivals never appear.
+    No watermark: a row counts however late its file comes. The state holds one pair of
+    counts per site and hour with arrivals, which grows with time, not with the boxes.
     """
     rows = (spark.readStream.schema(CASE_HISTORY).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source_dir))
-    counts = (rows.withWatermark("loaded_at", watermark)
-              .groupBy("warehouse", F.window("loaded_at", "1 hour").alias("w"))
+    counts = (rows.groupBy("warehouse", F.window("loaded_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("rows"), F.count_if(is_late()).alias("late_rows")))
     create_table(spark, table_path, ALERT_SCHEMA, "window_date")
 

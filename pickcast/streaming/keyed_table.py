@@ -10,8 +10,12 @@ replaces. One writer per table is assumed.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickcast.session import checkpoint_dir
@@ -43,7 +47,9 @@ def upsert_batch(spark: SparkSession, path: str, schema: T.StructType, batch: Da
     batch = batch.select(*cols)
     touched = batch.select(partition_col).distinct()
     current = read_table(spark, path, schema).join(touched, partition_col, "left_semi")
-    merged = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+    new = batch.select(*(F.col(k).alias(f"_{k}") for k in keys))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))  # a missing equipment type is a key too
+    merged = current.join(new, same, "left_anti").unionByName(batch)
     (merged.checkpoint(eager=True).repartition(partition_col)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col).parquet(path))

@@ -1,18 +1,14 @@
 import os
-import tempfile
 
 import pytest
 
-from pickcast.session import build_session
+from pickcast.session import build_session, checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="pickcast-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    checkpoint_dir(session)
     yield session
 
 

@@ -81,11 +81,8 @@ def test_forward_expression_equals_numpy_and_training_lowers_error(spark):
     assert got == pytest.approx(acts[:, 0])
 
 
-def test_forest_tasks_grow_with_rows_times_trees_up_to_the_slots():
-    assert forest_partitions(10, 5, 8) == 1
-    assert forest_partitions(2000, 500, 8) == 8
-    assert forest_partitions(300, 500, 8) == 2
-    assert forest_partitions(10_000_000, 500, 64) == 64
+def test_forest_tasks_grow_with_rows_times_trees():
+    assert [forest_partitions(*x) for x in [(10, 5), (2000, 500), (0, 5)]] == [1, 4, 1]
 
 
 def test_forest_fit_on_spread_rows_predicts_a_step(spark):
