@@ -136,3 +136,13 @@ def stratified_split(spark: SparkSession, base_dir: str, p: float = 0.75, seed:
     hv = hourly_volume(spark, base_dir)
     split = _stratified_split(hv, HOURLY_KEYS, "boxes", p, seed)
     return split.select("work_date", "equip", "hour", "boxes", "stratum", "is_train")
+
+
+def equipment_mix_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per site and week, the distance between the week's equipment mix and that of all weeks before.
+
+    Flags sites whose models should be retrained early. ``drift`` runs from 0 (same mix) to 1 (nothing in
+    common) and is null in a site's first week.
+    """
+    t = Tables(spark, base_dir)
+    return reports.weekly_mix_drift(volume.hourly_volume_sites(t.case_history, t.workdays, t.sites))

@@ -106,3 +106,13 @@ def test_model_reports_agree_on_the_holdout(spark, small_dir):
     assert len(curve) == best[0]["round"] + 100
     days = sites.forecast_backtest(spark, small_dir, "2018-12-17", "2018-12-18", settings=QUICK)
     assert days.count() == 2 * 44
+
+
+def test_wider_bands_cover_no_fewer_boxes(spark, small_dir):
+    rows = sites.forecast_interval_coverage(spark, small_dir, settings=QUICK).where("lower_margin is not null").collect()
+    bands = {}
+    for r in sorted(rows, key=lambda r: r["level"]):
+        low, high, covered = bands.get((r["warehouse"], r["equip"]), (9e9, -9e9, 0))
+        assert r["lower_margin"] <= low and r["upper_margin"] >= high and r["covered"] >= covered
+        bands[r["warehouse"], r["equip"]] = r["lower_margin"], r["upper_margin"], r["covered"]
+    assert bands
