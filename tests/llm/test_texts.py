@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from pickcast.llm.bpe import BytePairCoder, encode_texts
 from pickcast.llm.fingerprints import PrefixHashes, common_extension, fingerprint, fingerprint_texts, likeness
 from pickcast.llm.language_id import fit_languages, identify_languages
-from pickcast.llm.licences import TEMPLATES, scan_licences
+from pickcast.llm.licences import GNU_HEADER, TEMPLATES, licence_templates, scan_licences
 from pickcast.llm.sharding import interleave_shards
 from pickcast.llm.toxicity import fit_toxicity, score_toxicity
 from pickcast.llm.url_filter import filter_urls
@@ -122,6 +122,22 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
         "v.py": (None, None), None: (None, None)}
 
 
+def test_licence_files_headers_names_and_tags_are_told_apart(spark):
+    whole = dict(reversed(licence_templates()))  # the full text, where there is one
+    header = "#!/bin/sh\n# This program " + GNU_HEADER.format("General Public License", "2").replace(" under", "\n# under")
+    files = {"BSD-3-Clause": whole["BSD-3-Clause"], "BSD-2-Clause": whole["BSD-2-Clause"], "GPL-2.0": whole["GPL-2.0"],
+             "GPL-3.0": whole["GPL-3.0"], "AGPL-3.0": whole["AGPL-3.0"], "LGPL-2.1": whole["LGPL-2.1"],
+             "Apache-2.0": whole["Apache-2.0"], "MIT": "Copyright (c) 2020 A. Writer\n" + whole["MIT"] + "code " * 500,
+             "GPL-2.0 header": header, "MPL-2.0": "Mozilla Public License Version 2.0",
+             "MIT tag": "// SPDX-License-Identifier: MIT\ncode", "MIT OR Apache-2.0": "/* SPDX-License-Identifier: MIT OR Apache-2.0 */",
+             "MIT line": "a long line about rivers, stones and clouds that ends so: released under the MIT License.",
+             "none": "GNU GENERAL PUBLIC LICENSE", "none too": "Licensed under the River License, Version 2.0"}
+    rows = spark.createDataFrame([*files.items()], "path string, text string")
+    got = {r["path"]: r["licence"] for r in scan_licences(rows, ["path"]).collect()}
+    want = {"GPL-2.0 header": "GPL-2.0", "MIT tag": "MIT", "MIT line": "MIT", "none": None, "none too": None}
+    assert got == {path: want.get(path, path) for path in files}
+
+
 @pytest.mark.parametrize("empty", [True, False])
 def test_pipeline_stages_keep_the_columns_of_documents(spark, tmp_path, empty):
     import corpus_pipeline
