@@ -19,7 +19,7 @@ from pickcast.llm.suffix_dedup import remove_repeats
 from pickcast.llm.toxicity import fit_toxicity, score_toxicity
 from pickcast.session import work_path
 
-REPEATED_BYTES = 200  # about as many as fifty short words have
+REPEATED_WORDS = 51  # at least 101 bytes with the spaces, so a search for strings of 100 bytes finds them all
 
 
 def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -42,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without passages that an earlier document, or an earlier part of the same one, has."""
-    cut = remove_repeats(docs, docs.columns, REPEATED_BYTES, as_text=True)
+    """Documents without passages of over fifty words that an earlier document, or an earlier part of the same one, has."""
+    cut = remove_repeats(docs, docs.columns, as_text=True, words=REPEATED_WORDS)
     return _measured(cut.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept_text"))), docs.columns)
 
 

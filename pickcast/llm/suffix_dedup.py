@@ -9,6 +9,7 @@ is exchanged.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,9 @@ RUN_STRINGS = 50_000  # strings that are sorted at once, over all parts
 LAST = (1 << 63) - 1  # stands for a null id: such documents come after all others
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 KEY = ["order", "text_key"]
+# Scripts without spaces between words.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\s{UNSPACED}]+")
 
 
 def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
@@ -264,17 +268,33 @@ RUN_SCHEMA = ("part int, shared array<smallint>, rest array<binary>, left array<
               "text_key array<long>, start array<int>")
 
 
-def union_of(spans: list[dict]) -> list[tuple[int, int]]:
-    """Sorted spans with those that touch or overlap made one."""
+def union_of(spans: list[dict], overlap: int = 0) -> list[tuple[int, int]]:
+    """Sorted spans with those that touch, or share at least ``overlap`` bytes, made one."""
     done: list[list[int]] = []
     for span in spans or ():
-        if done and span["start"] <= done[-1][1]:
+        if done and span["start"] <= done[-1][1] - overlap:
             done[-1][1] = max(done[-1][1], span["end"])
         else:
             done.append([span["start"], span["end"]])
     return [(a, b) for a, b in done]
 
 
+def whole_words(text: bytes, start: int, end: int) -> int:
+    """Number of words that lie within the span; in scripts without spaces, each character is one."""
+    near = [text[max(i - 4, 0):i].decode("utf-8", "ignore")[-1:] + text[i:i + 4].decode("utf-8", "ignore")[:1] for i in (start, end)]
+    parted = sum(len(pair) == 2 and WORD.fullmatch(pair) is not None for pair in near)
+    return len(WORD.findall(text[start:end].decode("utf-8", "ignore"))) - parted
+
+
+def long_passages(text: bytes, spans: list[dict], length: int, words: int) -> list[tuple[int, int]]:
+    """The repeated passages of at least ``words`` words, as sorted spans that don't touch.
+
+    Every string of ``length`` bytes in a passage is repeated, so spans that only touch are two passages.
+    """
+    kept = [(a, b) for a, b in union_of(spans, length - 1) if whole_words(text, a, b) >= words]
+    return union_of([{"start": a, "end": b} for a, b in kept])
+
+
 def cut_bytes(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     """The text without the spans."""
     edges = [0, *(edge for span in spans for edge in span), len(text)]
@@ -282,13 +302,13 @@ def cut_bytes(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def remove_repeats(docs: DataFrame, keep: list[str], length: int = 100, id_col: str = "doc_id",
-                   text_col: str = "text", as_text: bool = False) -> DataFrame:
+                   text_col: str = "text", as_text: bool = False, words: int = 0) -> DataFrame:
     """Add ``removed`` (byte spans) and ``kept_bytes`` (the other bytes) to the kept columns.
 
     With ``as_text``, the other bytes come as ``kept_text``, without characters that are cut in part.
 
     A byte is removed if a string of ``length`` bytes over it also starts earlier: in a document with a smaller
-    id, or further up in the same one. Strings don't cross documents, and all are judged on the given texts.
+    id, or further up in the same one. With ``words``, only passages of at least so many words are removed. Strings don't cross documents, and all are judged on the given texts.
     Null and empty texts lose nothing. Documents without id come last; rows that repeat an id
     are ordered by a hash of their text, and exact repeats of a row are one document.
     """
@@ -304,8 +324,9 @@ def remove_repeats(docs: DataFrame, keep: list[str], length: int = 100, id_col:
     def make():
         def cut(batch: pa.RecordBatch) -> list:
             texts = utf8(batch.column("text"))
-            found = [[(0, len(t))] if copy and len(t) >= length else union_of(s) for t, copy, s in zip(
+            spans = [[{"start": 0, "end": len(t)}] if copy and len(t) >= length else s for t, copy, s in zip(
                 texts, batch.column("copy").to_pylist(), batch.column("spans").to_pylist(), strict=True)]
+            found = [long_passages(t, s, length, words) if words else union_of(s) for t, s in zip(texts, spans, strict=True)]
             left = map(cut_bytes, texts, found)
             return [found, [b.decode("utf-8", "ignore") for b in left] if as_text else list(left)]
 

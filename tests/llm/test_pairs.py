@@ -101,6 +101,18 @@ def test_repeats_are_removed_as_a_scan_of_all_strings_does(spark):
     assert [got[i] for i in range(len(texts))] == without_repeats(texts, 100)
 
 
+def test_the_pipeline_cuts_repeats_of_over_fifty_words_however_short(spark):
+    import corpus_pipeline
+
+    rng = random.Random(7)
+    words = lambda n, size: " ".join("".join(rng.choices("abcdefghijklmnop", k=size)) for _ in range(n))
+    short, few, han = words(51, 1), words(50, 7), "".join(map(chr, range(0x4e00, 0x4e00 + 60)))
+    texts = [f"One {p} 1" for p in (short, few, han)] + [f"Two {p} 2" for p in (short, few, han)] + [few, few]
+    docs = table(spark, texts).select("doc_id", "text", F.length("text").alias("n_chars"))
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert [got[i] for i in range(8)] == [*texts[:3], "Two2", texts[4], "Two2", few, few]
+
+
 def test_runs_merge_in_order_and_know_shared_prefixes():
     rng = random.Random(5)
     for n in range(6):
