@@ -186,7 +186,7 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
 def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[object, bytes]]]:
     """Test items, a bounded part at a time. The empty part at the end stands for an empty table."""
     part, size = [], 0
-    for item, text in items.select(F.col(id_col), F.col(text_col)).dropna().toLocalIterator():
+    for item, text in items.filter(F.col(text_col).isNotNull()).select(F.col(id_col), F.col(text_col)).toLocalIterator():
         part.append((item, text.encode()))
         size += len(text)
         if size >= ITEM_BLOCK_BYTES:
@@ -213,7 +213,8 @@ def find_passages(docs: DataFrame, items: DataFrame, keep: list[str], text_col:
     A passage is copied if ``width`` words in a row also stand in an item, or all words of a
     shorter item; words are compared without case and punctuation. Documents never
     leave their task. Null and empty texts have no words, items without words match nothing,
-    and repeated rows are searched alike. Items beyond a bound are sent in further passes.
+    and repeated rows are searched alike. All items without an id are listed as one null.
+    Items beyond a bound are sent in further passes.
     """
     fields = [T.StructField("n_words", T.LongType()), T.StructField("spans", SPANS),
               T.StructField("items", T.ArrayType(items.schema[item_col].dataType))]

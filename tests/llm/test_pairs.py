@@ -151,6 +151,15 @@ def test_passages_of_items_are_found_in_one_pass_or_several(spark, monkeypatch,
     assert found == {i: hits(t, [x for x in items if x[1]]) for i, t in enumerate(texts)}
 
 
+def test_items_without_an_id_are_searched_too(spark):
+    item = "one two three four five six seven eight nine ten"
+    items = spark.createDataFrame([(None, item), (2, None)], "item_id long, text string")
+    docs = table(spark, [f"Before {item} after", "clean"])
+    got = {r["doc_id"]: r for r in decontamination.find_passages(docs, items, ["doc_id"]).collect()}
+    assert [tuple(s) for s in got[0]["spans"]] == [(1, 11)] and got[0]["items"] == [None] and got[1]["items"] == []
+    assert {r["text"] for r in decontamination.remove_passages(docs, items).collect()} == {"Before  after", "clean"}
+
+
 def test_passages_are_cut_and_other_text_stays(spark):
     item = "one two three four five six seven eight nine ten"
     docs = spark.createDataFrame([(1, f"Before, {item.upper()}! After.", 5), (2, "Clean text.", 6), (3, None, 7)],
