@@ -11,11 +11,12 @@ from pickcast.llm.batches import map_texts
 
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 763_951_127)  # two hashes modulo the prime act as one of 62 bits
-SPAN, SHORT_SPAN = 12, 3  # code points in each span that a fingerprint samples, the latter in texts under four long spans
+SPANS = 12, 3  # code points in the long and short spans that a fingerprint samples
+SHORT_TEXT = 4 * SPANS[0]  # a text below this length is compared by its short spans, with texts of any length
 REGISTERS = 64
 REGISTER_BITS = 16
 BLOCK = 1 << 16  # entries that the tables of powers grow by
-WHOLE = 16  # hex digits of a fingerprint's first part, the hash of the whole text
+LENGTH, WHOLE = 8, 16  # hex digits of a fingerprint's first two parts: the text's length and the hash of all of it
 
 
 def _mod(x: np.ndarray) -> np.ndarray:
@@ -78,27 +79,32 @@ def common_extension(a: PrefixHashes, b: PrefixHashes, start: int = 0, other_sta
     return least
 
 
+def _registers(hashes: PrefixHashes, width: int) -> np.ndarray:
+    """The least hash of each class of spans, shortened; 0 marks a class without a span."""
+    least = np.full(REGISTERS, np.iinfo(np.uint64).max, np.uint64)
+    if hashes.size:
+        mixed = hashes.every(min(width, hashes.size)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        np.minimum.at(least, (mixed & np.uint64(REGISTERS - 1)).astype(np.intp), mixed ^ mixed << np.uint64(29))
+    short = (least >> np.uint64(7)) % np.uint64((1 << REGISTER_BITS) - 1) + np.uint64(1)
+    return np.where(least == np.iinfo(np.uint64).max, 0, short).astype(">u2")
+
+
 def fingerprint(hashes: PrefixHashes) -> str:
-    """The whole text's hash, then the least span hash of each of 64 classes, in hex.
+    """The text's length and hash, then the least hash in each of 64 classes of long and of short spans, in hex.
 
-    Equal texts have equal fingerprints. A text shorter than a short span is one span; the
+    Equal texts have equal fingerprints. A text shorter than a span is one span; the
     empty text has none, and its registers are all 0.
     """
-    least = np.full(REGISTERS, np.iinfo(np.uint64).max, np.uint64)
-    if hashes.size:
-        width = SPAN if hashes.size >= 4 * SPAN else min(SHORT_SPAN, hashes.size)
-        mixed = hashes.every(width).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        np.minimum.at(least, (mixed & np.uint64(REGISTERS - 1)).astype(np.intp), mixed ^ mixed << np.uint64(29))
-    # 0 marks a class without a span.
-    short = np.where(least == np.iinfo(np.uint64).max, 0, (least >> np.uint64(7)) % np.uint64((1 << REGISTER_BITS) - 1) + np.uint64(1))
-    return f"{hashes.span(0, hashes.size):0{WHOLE}x}" + short.astype(">u2").tobytes().hex()
+    registers = b"".join(_registers(hashes, width).tobytes() for width in SPANS)
+    return f"{hashes.size:0{LENGTH}x}{hashes.span(0, hashes.size):0{WHOLE}x}{registers.hex()}"
 
 
 def likeness(one: str, other: str) -> float:
     """Estimated share of the two texts that they have in common, from their fingerprints alone."""
     if one == other:
         return 1.0
-    a, b = (np.frombuffer(bytes.fromhex(f[WHOLE:]), ">u2") for f in (one, other))
+    family = int(min(int(f[:LENGTH], 16) for f in (one, other)) < SHORT_TEXT)
+    a, b = (np.frombuffer(bytes.fromhex(f[LENGTH + WHOLE:]), ">u2").reshape(len(SPANS), REGISTERS)[family] for f in (one, other))
     used = np.count_nonzero((a > 0) | (b > 0))
     same = np.count_nonzero((a == b) & (a > 0)) / used if used else 0.0
     return 2 * same / (1 + same)
@@ -111,7 +117,8 @@ def fingerprint_texts(df: DataFrame, texts: dict[str, str], pairs: dict[str, tup
     ``texts`` names the fingerprint column of each text column. ``pairs`` names a likeness
     column (0 to 1) for two text columns; ``<name>_start`` beside it counts the code points on
     which both agree from their start. A null text counts as empty; equal texts, two
-    empty ones included, have likeness 1.
+    empty ones included, have likeness 1. Repeated rows each get a result, an empty table gives an empty one,
+    and a kept column named like a result gives way to it. Tasks hold a few arrays of a text's length.
     """
     columns = list(dict.fromkeys([*texts, *(t for pair in pairs.values() for t in pair)]))
     fields = [T.StructField(name, T.StringType()) for name in texts.values()]

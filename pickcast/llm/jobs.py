@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pickcast.llm.batches import fold
 from pickcast.llm.bpe import encode_texts
 from pickcast.llm.decontamination import find_passages
+from pickcast.llm.infilling import fill_in_middle, restored_text
 from pickcast.llm.language_id import fit_languages, identify_languages
 from pickcast.llm.near_dedup import near_duplicates
+from pickcast.llm.quality import document_statistics, fit_quality, score_quality
 from pickcast.llm.sharding import interleave_shards
 from pickcast.llm.suffix_dedup import remove_repeats
 from pickcast.llm.toxicity import fit_toxicity, score_toxicity
@@ -21,6 +23,7 @@ URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "b
              "com/de/": "block"}
 SHARDS = 40
 TOXIC = 0.7  # least score of a document that counts as toxic
+GOOD = 0.5  # least score of a document that counts as good
 VOCABULARY = "byte_bpe_50k.json"
 
 
@@ -84,3 +87,19 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_toxicity(docs.filter(~F.col("held_out")), _read(spark, base_dir, "labels").filter(taught))
     scored = score_toxicity(docs, model, ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, learned from two thirds of the labelled ones."""
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    rows = document_statistics(_read(spark, base_dir, "documents"), ["doc_id"]).checkpoint()
+    model = fit_quality(rows, _read(spark, base_dir, "labels").filter(~held_out))
+    scored = score_quality(rows, model, ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def infilled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Infilling form of every document, with digests of its output and of the text restored from it."""
+    made = fill_in_middle(_read(spark, base_dir, "documents"), ["doc_id"])
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

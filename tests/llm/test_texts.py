@@ -42,6 +42,15 @@ def test_likeness_follows_the_shared_text(spark):
     assert {r["id"]: (r["alike"], r["alike_start"]) for r in got} == {1: (1.0, len(text)), 2: (1.0, 0), 3: (0.0, 0)}
 
 
+def test_likeness_has_no_step_at_any_length():
+    rng = random.Random(12)
+    text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=60))
+    prints = {n: fingerprint(PrefixHashes(text[:n])) for n in range(36, 61)}
+    assert all(likeness(prints[n], prints[n - 9]) > 0.6 for n in range(45, 61))
+    other = fingerprint(PrefixHashes("".join(rng.choices("0123456789", k=50))))
+    assert all(likeness(p, other) == 0 for p in prints.values())
+
+
 TEXTS = ["", "Hello  world!\n\n It's 2024, naïve café 漢字 🙂 <|endoftext|> x", " " * 50 + "a", "a" * 3000, "the " * 500,
          "\x00\x07 tab\tend ", "=" * 1200 + "é" * 700]
 
