@@ -26,7 +26,7 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # A space before more white space or the end: there, the pieces do not part at the space.
 WIDE_GAP = re.compile(r" (?:\s|\Z)")
 SETTLED = 3  # characters after a piece that fix its end
-KEPT = 300_000  # strings whose tokens a task remembers
+KEPT = 200_000  # strings whose tokens a task remembers
 BLOCK = 1 << 16  # characters or tokens that the streams take at once
 NO_MERGE = 1 << 62
 
@@ -76,8 +76,8 @@ class BytePairCoder:
         self.any_special = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.longest_special = max(map(len, self.special), default=0)
         # Both remember tokens as packed 32-bit numbers, a fraction of what tuples take.
-        self.piece_ids = _Memory(lambda piece: np.array(self._whole(piece.encode()), np.int32).tobytes())
-        self.spaced_ids = _Memory(lambda unit: b"".join(map(self.piece_ids.__getitem__, PIECES.findall(" " + unit))))
+        self.piece_ids = _Memory(self._packed)
+        self.spaced_ids = _Memory(self._packed_unit)
 
     def _sufficient_lookahead(self, pairs: list[tuple[int, int, int]]) -> int:
         """Bytes after a token's end that can decide whether it comes about.
@@ -108,6 +108,14 @@ class BytePairCoder:
                 ranks[i - 1] = pairs.get(ids[i - 1] << 32 | ids[i], NO_MERGE)
         return ids
 
+    def _packed(self, piece: str) -> bytes:
+        return np.array(self._whole(piece.encode()), np.int32).tobytes()
+
+    def _packed_unit(self, unit: str) -> bytes:
+        """Packed tokens of a space and the string after it. One that is a single piece is remembered as a unit only."""
+        first, *rest = PIECES.findall(" " + unit)
+        return b"".join(map(self.piece_ids.__getitem__, [first, *rest])) if rest else self._packed(first)
+
     def _settled(self, data: bytes, start: int) -> Iterator[int]:
         """Tokens from ``start`` on that no byte after the window can change."""
         end, limit = start, start + self.window - self.lookahead
@@ -127,27 +135,49 @@ class BytePairCoder:
                 start += len(self.token_bytes[token])
         return ids + self._merge(data[start:])
 
-    def stream(self, chunks: Iterable[str]) -> Iterator[int]:
-        """Token ids of the text that the chunks make up, each given out once it is final."""
+    def stream(self, chunks: Iterable[str], block: int = BLOCK) -> Iterator[np.ndarray]:
+        """Token ids of the text that the chunks make up, each given out once it is final.
+
+        At most ``block`` characters and one chunk wait at a time, or a few windows of the longest piece.
+        """
         text = ""
         for chunk in chain(chunks, [None]):
             text += chunk or ""
+            if chunk is not None and len(text) < block:
+                continue
             while found := self.any_special.search(text):
-                for piece in PIECES.findall(text[:found.start()]):
-                    yield from memoryview(self.piece_ids[piece]).cast("i")
-                yield self.special[found[0]]
+                yield self._final(text[:found.start()])
+                yield np.array([self.special[found[0]]], np.int32)
                 text = text[found.end():]
-            cut = len(text) - self.longest_special if chunk is not None else len(text)
-            start = 0
-            for piece in PIECES.finditer(text, 0, max(cut, 0)):
-                if chunk is not None and piece.end() > cut - SETTLED:
-                    break
-                yield from memoryview(self.piece_ids[piece[0]]).cast("i")
-                start = piece.end()
-            text = text[start:]
-            if chunk is not None and len(text) > 4 * self.window + self.longest_special:
+            if chunk is None:
+                yield self._final(text)
+            elif end := self._last_border(text, len(text) - self.longest_special - SETTLED):
+                yield self._final(text[:end])
+                text = text[end:]
+            elif len(text) > 4 * self.window + self.longest_special:
                 ids, text = self._front(text)
-                yield from ids
+                yield np.array(ids, np.int32)
+
+    def _last_border(self, text: str, end: int) -> int:
+        """The last place up to ``end`` where a piece begins whatever follows the text, or 0."""
+        at = text.rfind(" ", 1, max(end, 1))
+        if at > 0 and text[at - 1].isalnum() and text[at + 1].isalnum():
+            return at
+        border = 0
+        for piece in PIECES.finditer(text, 0, max(end + SETTLED, 0)):
+            if piece.end() > end:
+                break
+            border = piece.end()
+        return border
+
+    def _final(self, text: str) -> np.ndarray:
+        """Token ids of text that ends where a piece does. Strings between spaces are remembered, if pieces part there."""
+        if WIDE_GAP.search(text):
+            packed = [*map(self.piece_ids.__getitem__, PIECES.findall(text))]
+        else:
+            first, *rest = text.split(" ")
+            packed = [*map(self.piece_ids.__getitem__, PIECES.findall(first)), *map(self.spaced_ids.__getitem__, rest)]
+        return np.frombuffer(b"".join(packed), np.int32)
 
     def _front(self, text: str) -> tuple[list[int], str]:
         """Final tokens at the front of one very long piece that has not ended, and the text after them."""
@@ -162,12 +192,8 @@ class BytePairCoder:
         return ids[:done[0]], data[done[1]:].decode() + text[-keep:]
 
     def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text. Spaces between words part it into strings whose tokens are remembered."""
-        if WIDE_GAP.search(text) or self.any_special.search(text):
-            return np.fromiter(self.stream(text[i:i + BLOCK] for i in range(0, len(text), BLOCK)), np.int32)
-        first, *rest = text.split(" ")
-        packed = [*map(self.piece_ids.__getitem__, PIECES.findall(first)), *map(self.spaced_ids.__getitem__, rest)]
-        return np.frombuffer(b"".join(packed), np.int32)
+        """Token ids of a text, which passes through the stream in blocks."""
+        return np.concatenate([*self.stream(text[i:i + BLOCK] for i in range(0, len(text), BLOCK))])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids. A character's bytes may lie in several tokens; invalid ones become U+FFFD."""

@@ -10,7 +10,7 @@ is exchanged.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -145,11 +145,11 @@ def later_copies(contexts: list[tuple[bytes, int, tuple]], length: int) -> Itera
         yield (*doc, start + int(within[i])), n
 
 
-def repeated(runs: list[tuple[list[int], list[bytes]]], about: list[list[tuple[int, tuple]]],
+def repeated(runs: list[tuple[list[int], list[bytes]]], about: list[tuple[Sequence[int], ...]],
              length: int) -> Iterator[tuple[tuple, int]]:
     """Place and number of string starts with an earlier copy, from all runs of some anchor hashes.
 
-    ``about`` has the left size and the place of each string of the runs. Contexts that are alike throughout are
+    ``about`` has the left sizes and the parts of the places of each run's strings. Contexts that are alike throughout are
     settled as they pass; those that share an anchor only are gathered, for many anchors at once.
     """
     waiting: list[tuple[bytes, int, tuple]] = []
@@ -157,7 +157,8 @@ def repeated(runs: list[tuple[list[int], list[bytes]]], about: list[list[tuple[i
     same: dict[int, int] = {}  # of the current string, by left size: its number among those waiting
     before = b""
     for run, i, string, shared in merged(runs):
-        left, place = about[run][i]
+        left, *parts = [column[i] for column in about[run]]
+        place = tuple(parts)
         if shared < GRAM:
             if len(waiting) == anchor + 1:
                 waiting.pop()
@@ -229,10 +230,10 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         yield _runs(found)
 
     def merge_runs(table: pa.Table) -> pa.Table:
-        rows = table.to_pylist()
-        about = [list(zip(r["left"], zip(r["order"], r["text_key"], r["start"], strict=True), strict=True)) for r in rows]
-        found = [(*place, place[2] + n - 1 + length) for place, n in
-                 repeated([(r["shared"], r["rest"]) for r in rows], about, length)]
+        rows = range(table.num_rows)
+        about = [tuple(memoryview(table.column(c)[i].values.to_numpy()) for c in ("left", *KEY, "start")) for i in rows]
+        runs = [tuple(table.column(c)[i].as_py() for c in ("shared", "rest")) for i in rows]
+        found = [(*place, place[2] + n - 1 + length) for place, n in repeated(runs, about, length)]
         return pa.table({name: pa.array([f[i] for f in found], kind) for i, (name, kind) in enumerate(SPAN_COLUMNS.items())})
 
     return (docs.join(wanted, KEY).mapInArrow(sort_runs, RUN_SCHEMA)

@@ -3,6 +3,7 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -71,7 +72,8 @@ def test_streamed_tokens_do_not_depend_on_the_chunks():
         coder = BytePairCoder(file.read())
     for text in TEXTS:
         for size in (1, 7, 1000):
-            assert [*coder.stream(text[i:i + size] for i in range(0, len(text), size))] == coder.encode(text).tolist()
+            chunks = (text[i:i + size] for i in range(0, len(text), size))
+            assert np.concatenate([*coder.stream(chunks, block=1)]).tolist() == coder.encode(text).tolist()
 
 
 def test_languages_are_told_apart_by_their_trigrams(spark):
