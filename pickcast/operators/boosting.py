@@ -1,103 +1,157 @@
-"""Regression trees boosted, or bagged, for many groups at once.
+"""Boosted regression trees: one model over rows in many tasks, or one for each of many groups.
 
-A training table is bounded by the calendar: days x hours x equipment types of one site. So one
-task fits one group's model, and a single Spark job fits the models of every site, target or run date
-side by side. A fitted model is a row of a model table, which can be saved, read again and
-joined to the rows to predict.
+Both ways use one learner. It asks for sums over its rows and passes them through ``gather``. Tasks that share a model
+exchange their sums there, once for each tree level, and keep their rows; a task that has a group to itself exchanges
+nothing. Sums are taken in whole steps of a fixed size, so they are exact and a model doesn't depend on how its
+rows are spread. A fitted model is a row of a model table, which can be saved, read again and joined to the rows to predict.
 
-Boosting starts from the training mean, fits each tree to the plain residuals and shrinks every tree by
-the learning rate. A round that adds the mean of several trees fitted to the same rows without sampling adds
-that one tree, so "trees per round" settings without sampling take one tree per round.
+Boosting starts from the training mean, fits each round's trees to the plain residuals and adds their mean, shrunk by
+the learning rate. Trees of one round differ by the rows and predictors drawn for them. Without such draws they would be
+the same tree, so only one is grown.
 """
 
 from __future__ import annotations
 
+import pickle
+from base64 import b64decode, b64encode
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickcast.session import checkpoint_dir, work_path
+
 TREES_PER_TASK = 25
+ROWS_PER_TASK = 1_000_000  # of a shared fit; an exchange takes Spark a second, so tasks should have much to do
+ROWS_PER_SCORE = 100_000  # rows of one group that a task scores
+ROWS_PER_SUM = 100_000  # rows that are sorted into the cells of a level at once
+ROUNDS_PER_SAVE = 500
 TREE = "struct<feature: array<int>, threshold: array<double>, left: array<int>, value: array<double>, gain: array<double>, cover: array<int>>"
 MODEL_COLUMNS = f"levels array<string>, start double, best_round int, train_rmse array<double>, holdout_rmse array<double>, trees array<{TREE}>"
+ROUND_COLUMNS = f"round int, start double, train_rmse double, holdout_rmse double, trees array<{TREE}>"
+Gather = Callable[[object], list]
 
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """Boosting settings; the defaults are the production job's. Without patience all rounds are kept."""
+    """Boosting settings; the defaults are the production job's. Without patience all rounds are kept.
+
+    Each of a round's ``trees`` learns from about ``row_share`` of the training rows and ``column_share`` of the predictors.
+    """
     lr: float = 0.01
     depth: int = 7
     max_rounds: int = 10_000
     patience: int | None = 250
+    trees: int = 1
+    row_share: float = 1.0
+    column_share: float = 1.0
+
+    @property
+    def grown(self) -> int:
+        """Trees that a round really grows."""
+        return self.trees if min(self.row_share, self.column_share) < 1 else 1
+
+
+def alone(part: object) -> list:
+    """What all tasks have, for a task that shares its model with no other."""
+    return [part]
+
+
+def together(part: object) -> list:
+    """What all tasks of the running barrier stage have, in the order of their partitions."""
+    parts = BarrierTaskContext.get().allGather(b64encode(pickle.dumps(part)).decode())
+    return [pickle.loads(b64decode(p)) for p in parts]
 
 
 class Bins:
     """Predictors as numbers of their distinct training values, all in one range of cells."""
 
-    def __init__(self, x: np.ndarray, train: np.ndarray):
-        values = [np.unique(column[train]) for column in x.T]
+    def __init__(self, x: np.ndarray, train: np.ndarray, gather: Gather = alone):
+        own = [np.unique(column[train]) for column in x.T]
+        values = [np.unique(np.concatenate(parts)) for parts in zip(*gather(own), strict=True)]
         sizes = np.array([len(v) for v in values])
         self.first = np.cumsum(sizes) - sizes
         self.feature = np.repeat(np.arange(len(sizes)), sizes)
         between = [np.append((v[1:] + v[:-1]) / 2, np.inf) for v in values]
         self.threshold = np.concatenate(between)
         self.cells = np.stack([first + np.searchsorted(t, column) for first, t, column in
-                               zip(self.first, between, x.T, strict=True)], axis=1)
+                               zip(self.first, between, x.T, strict=True)], axis=1).astype(np.int32)
+
+
+def _cell_sums(at: np.ndarray, cells: np.ndarray, values: tuple[np.ndarray, ...], count: int, n_cells: int) -> np.ndarray:
+    """Sums of each kind of value by node and cell."""
+    total = np.zeros((len(values), count * n_cells))
+    for i in range(0, len(at), ROWS_PER_SUM):
+        rows = slice(i, i + ROWS_PER_SUM)
+        key = (at[rows, None] * n_cells + cells[rows]).ravel()
+        for kind, value in enumerate(values):
+            total[kind] += np.bincount(key, np.repeat(value[rows], cells.shape[1]), count * n_cells)
+    return total.reshape(len(values), count, n_cells)
 
 
 def grow_tree(bins: Bins, target: np.ndarray, weight: np.ndarray, depth: int, min_leaf: int = 1,
-              tried: int | None = None, rng: np.random.Generator | None = None) -> tuple[dict, np.ndarray]:
+              tried: int | None = None, rng: np.random.Generator | None = None, columns: np.ndarray | None = None,
+              gather: Gather = alone) -> tuple[dict, np.ndarray]:
     """A variance-reduction tree, and its prediction for every row.
 
-    Rows of weight 0 teach nothing. ``tried`` limits each split to that many predictors drawn at random.
-    ``left`` is the number of a node's left child, the right one follows it; 0 marks a leaf.
+    Rows of weight 0 teach nothing. ``tried`` limits each split to that many predictors drawn at random, ``columns`` the whole
+    tree to those marked. ``left`` is the number of a node's left child, the right one follows it; 0 marks a leaf.
     """
     n_cells, taught = len(bins.feature), np.flatnonzero(weight)
     cells, w, t = bins.cells[taught], weight[taught], (target * weight)[taught]
     node = np.zeros(len(target), np.int64)  # of each row, over the whole tree
     tree: dict[str, list] = {k: [] for k in ("feature", "threshold", "left", "value", "gain", "cover")}
     begin, count = 0, 1
+    n, total = np.array([np.inf]), np.zeros(1)
     for level in range(depth + 1):
-        at = node[taught] - begin
-        open_ = at >= 0
-        at = at[open_]
-        n = np.bincount(at, w[open_], count)
-        total = np.bincount(at, t[open_], count)
+        gain, best = np.full(count, -np.inf), np.zeros(count, np.int64)
+        live = np.flatnonzero(n >= 2 * min_leaf)  # smaller nodes can't split
+        if (level < depth and len(live)) or not level:
+            number = np.full(count, -1)
+            number[live] = np.arange(len(live))
+            at = node[taught] - begin
+            at = np.where(at >= 0, number[np.maximum(at, 0)], -1)
+            open_ = np.flatnonzero(at >= 0)
+            sums = sum(gather(_cell_sums(at[open_], cells[open_], (w[open_], t[open_]), len(live), n_cells)))
+            if not level:
+                n, total = sums[:, :, bins.feature == 0].sum(axis=2)
+            lead = sums.cumsum(axis=2)
+            n_left, left = lead - np.concatenate([np.zeros((2, len(live), 1)), lead[:, :, bins.first[1:] - 1]], axis=2)[:, :, bins.feature]
+            n_right, right = n[live, None] - n_left, total[live, None] - left
+            with np.errstate(divide="ignore", invalid="ignore"):
+                kept = left * left / n_left + right * right / n_right
+            kept[(n_left < min_leaf - 0.5) | (n_right < min_leaf - 0.5)] = -np.inf
+            if tried:
+                draw = rng.random((len(live), len(bins.first)))
+                kept[(draw > np.partition(draw, tried - 1, axis=1)[:, tried - 1:tried])[:, bins.feature]] = -np.inf
+            if columns is not None:
+                kept[:, ~columns[bins.feature]] = -np.inf
+            if level < depth and n_cells:
+                best[live] = kept.argmax(axis=1)
+                gain[live] = kept[np.arange(len(live)), best[live]] - total[live] ** 2 / np.maximum(n[live], 1)
         value = total / np.maximum(n, 1)
         tree["value"] += value.tolist()
         tree["cover"] += n.astype(int).tolist()
-        gain = np.full(count, -np.inf)
-        if level < depth:
-            key = (at[:, None] * n_cells + cells[open_]).ravel()
-            spread = cells.shape[1]
-            sums = [np.bincount(key, np.repeat(x[open_], spread), count * n_cells).reshape(count, n_cells) for x in (w, t)]
-            lead = [np.concatenate([np.zeros((count, 1)), s.cumsum(axis=1)], axis=1) for s in sums]
-            n_left, left = (c[:, 1:] - c[:, bins.first][:, bins.feature] for c in lead)
-            n_right, right = n[:, None] - n_left, total[:, None] - left
-            with np.errstate(divide="ignore", invalid="ignore"):
-                drop = left ** 2 / n_left + right ** 2 / n_right - (total * value)[:, None]
-            drop[(n_left < min_leaf - 0.5) | (n_right < min_leaf - 0.5)] = -np.inf
-            if tried:
-                draw = rng.random((count, len(bins.first)))
-                drop[(draw > np.partition(draw, tried - 1, axis=1)[:, tried - 1:tried])[:, bins.feature]] = -np.inf
-            best = drop.argmax(axis=1)
-            gain = drop[np.arange(count), best]
         splits = gain > 1e-9 * np.maximum(1, total * value)
-        number = np.cumsum(splits) - 1
-        child = np.where(splits, begin + count + 2 * number, 0)
+        child = np.where(splits, begin + count + 2 * (np.cumsum(splits) - 1), 0)
         tree["left"] += child.tolist()
         tree["gain"] += np.where(splits, gain, 0).tolist()
-        chosen = np.where(splits, best, 0) if level < depth else np.zeros(count, np.int64)
-        tree["feature"] += np.where(splits, bins.feature[chosen], -1).tolist()
-        tree["threshold"] += np.where(splits, bins.threshold[chosen], 0).tolist()
+        chosen = np.where(splits, best, 0)
+        tree["feature"] += np.where(splits, bins.feature[chosen], -1).tolist() if n_cells else [-1]
+        tree["threshold"] += np.where(splits, bins.threshold[chosen], 0).tolist() if n_cells else [0.0]
         if not splits.any():
             break
         here = np.flatnonzero(node >= begin)
         own = node[here] - begin
         here, own = here[splits[own]], own[splits[own]]
         node[here] = child[own] + (bins.cells[here, bins.feature[best[own]]] > best[own])
+        parted = number[splits], best[splits]
+        n = np.stack([n_left[parted], n_right[parted]], axis=1).ravel()
+        total = np.stack([left[parted], right[parted]], axis=1).ravel()
         begin, count = begin + count, 2 * int(splits.sum())
     return tree, np.array(tree["value"])[node]
 
@@ -112,28 +166,107 @@ def tree_values(tree: dict, x: np.ndarray) -> np.ndarray:
     return np.array(tree["value"])[node]
 
 
-def _rmse(error: np.ndarray) -> float:
-    return float(np.sqrt(np.mean(error ** 2))) if len(error) else 0.0
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    keys = (keys ^ keys >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ keys >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ keys >> np.uint64(31)
+
+
+def row_keys(x: np.ndarray) -> np.ndarray:
+    """A number for each row that follows from its predictors alone."""
+    keys = np.zeros(len(x), np.uint64)
+    for column in np.ascontiguousarray(x.T, np.float64) + 0.0:
+        keys = _mixed(keys * np.uint64(31) + column.view(np.uint64))
+    return keys
+
+
+def drawn(keys: np.ndarray, share: float, step: int, tree: int) -> np.ndarray:
+    """Which rows a round's tree learns from: each with the same chance, wherever it lies."""
+    mark = _mixed(np.array([step << 20 | tree], np.uint64))
+    return (_mixed(keys ^ mark) >> np.uint64(11)) < np.uint64(share * (1 << 53))
+
+
+class Sums:
+    """Sums over the rows of all tasks that come out the same however the rows are spread.
+
+    Values are rounded to steps so small that no more than 52 bits of them are ever added up.
+    """
+
+    def __init__(self, y: np.ndarray, gather: Gather):
+        top, n = np.max(gather(np.array([np.abs(y).max(initial=0), 0])), axis=0)[0], sum(gather(len(y)))
+        self.gather, self.bits = gather, 51 - int(max(n, 1)).bit_length()
+        self.step = 2.0 ** (int(np.ceil(np.log2(max(2 * top, 1e-300)))) - self.bits)
+        self.square = 4 * (self.step * 2.0 ** self.bits) ** 2 * 2.0 ** -self.bits
+
+    def rounded(self, values: np.ndarray) -> np.ndarray:
+        return np.round(values / self.step) * self.step
+
+    def mean(self, values: np.ndarray) -> float:
+        total, n = sum(self.gather(np.array([self.rounded(values).sum(), len(values)])))
+        return float(total / max(n, 1))
+
+    def rmse(self, *errors: np.ndarray) -> list[float]:
+        """Root mean square of each set of errors; 0 without any. Squares are added up in a coarse and a fine part."""
+        parts = []
+        for error in errors:
+            squares = error ** 2
+            coarse = np.round(squares / self.square) * self.square
+            fine = self.square * 2.0 ** -self.bits
+            parts.append([coarse.sum(), (np.round((squares - coarse) / fine) * fine).sum(), len(error)])
+        return [float(np.sqrt((coarse + fine) / n)) if n else 0.0 for coarse, fine, n in sum(self.gather(np.array(parts)))]
+
+
+def best_round(holdout_rmse: list[float], settings: BoostSettings) -> int:
+    """The first round with the least holdout error; the last one without patience."""
+    return len(holdout_rmse) if settings.patience is None or not holdout_rmse else 1 + int(np.argmin(holdout_rmse))
+
+
+def goes_on(holdout_rmse: list[float], settings: BoostSettings) -> bool:
+    """Whether another round is due after those with the given errors."""
+    done = len(holdout_rmse)
+    return done < settings.max_rounds and (settings.patience is None or done - best_round(holdout_rmse, settings) < settings.patience)
+
+
+def boosted_rounds(x: np.ndarray, y: np.ndarray, train: np.ndarray, settings: BoostSettings, gather: Gather = alone,
+                   before: Iterator[dict] = iter(()), errors: list[float] | None = None) -> Iterator[dict]:
+    """Rounds of boosting until no further one is due, each with its trees and errors.
+
+    ``before`` has the trees of earlier rounds and ``errors`` their holdout errors. Going on from them gives the
+    same rounds as a run that never stopped.
+    """
+    bins, sums, errors = Bins(x, train, gather), Sums(y, gather), list(errors or ())
+    keys = row_keys(x) if settings.row_share < 1 else None
+    shrunk = settings.lr / settings.grown
+    start = sums.mean(y[train])
+    predicted = np.full(len(y), start)
+    for tree in before:
+        predicted += tree_values(tree, x)
+    while goes_on(errors, settings):
+        residual, trees = sums.rounded(y - predicted), []
+        for number in range(settings.grown):
+            seed = len(errors), number
+            weight = (train if keys is None else train & drawn(keys, settings.row_share, *seed)).astype(float)
+            columns = None
+            if settings.column_share < 1:
+                order = np.random.default_rng(seed).permutation(x.shape[1])
+                columns = order < np.ceil(settings.column_share * x.shape[1])
+            tree, values = grow_tree(bins, residual, weight, settings.depth, columns=columns, gather=gather)
+            tree["value"] = [shrunk * v for v in tree["value"]]
+            trees.append((tree, shrunk * values))
+        for _, values in trees:
+            predicted += values
+        train_rmse, holdout_rmse = sums.rmse((y - predicted)[train], (y - predicted)[~train])
+        errors.append(holdout_rmse)
+        yield {"round": len(errors), "start": start, "train_rmse": train_rmse, "holdout_rmse": holdout_rmse, "trees": [t for t, _ in trees]}
 
 
 def boost(x: np.ndarray, y: np.ndarray, train: np.ndarray, settings: BoostSettings) -> dict:
     """Add trees until ``patience`` rounds pass without a lower holdout RMSE; keep those up to the best round."""
-    bins, weight = Bins(x, train), train.astype(float)
-    start = float(y[train].mean())
-    predicted = np.full(len(y), start)
-    trees: list[dict] = []
-    curves: tuple[list[float], list[float]] = ([], [])
-    best, least = 0, np.inf
-    while len(trees) < settings.max_rounds and (settings.patience is None or len(trees) - best < settings.patience):
-        tree, values = grow_tree(bins, y - predicted, weight, settings.depth)
-        tree["value"] = [settings.lr * v for v in tree["value"]]
-        predicted += settings.lr * values
-        trees.append(tree)
-        for curve, rows in zip(curves, (train, ~train), strict=True):
-            curve.append(_rmse((y - predicted)[rows]))
-        if curves[1][-1] < least or settings.patience is None:
-            best, least = len(trees), curves[1][-1]
-    return {"start": start, "best_round": best, "train_rmse": curves[0], "holdout_rmse": curves[1], "trees": trees[:best]}
+    rounds = [*boosted_rounds(x, y, train, settings)]
+    curves = {c: [r[c] for r in rounds] for c in ("train_rmse", "holdout_rmse")}
+    best = best_round(curves["holdout_rmse"], settings)
+    return {"start": rounds[0]["start"] if rounds else float(y[train].mean()), "best_round": best, **curves,
+            "trees": [t for r in rounds[:best] for t in r["trees"]]}
 
 
 def bag(x: np.ndarray, y: np.ndarray, train: np.ndarray, trees: int = 500, min_leaf: int = 5, seed: int = 1) -> np.ndarray:
@@ -179,26 +312,91 @@ def fit_boosted(rows: DataFrame, keys: list[str], settings: BoostSettings, numer
                     **boost(predictors(table, numeric, category, levels), y, train, settings)}
         return pa.Table.from_pylist([made] if made else [], schema=arrow)
 
-    return rows.select(columns).dropna(subset=[label]).groupBy(*keys).applyInArrow(fit, schema)
+    # With a fixed number of partitions, Spark does not join small groups into one task, where they would wait for each other.
+    spread = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.select(columns).dropna(subset=[label]).repartition(spread, *keys).groupBy(*keys).applyInArrow(fit, schema)
+
+
+def fit_shared(rows: DataFrame, settings: BoostSettings, numeric: list[str], category: str | None = None,
+               label: str = "label", folder: str | None = None, tasks: int | None = None) -> DataFrame:
+    """One boosted model over all rows, as a table of one model. Rows are used as by ``fit_boosted``.
+
+    Rows stay in their tasks, which exchange only sums. Every ``ROUNDS_PER_SAVE`` rounds are saved to ``folder``; a fit
+    that was stopped goes on from there if it is called again with the same rows, settings and folder. ``tasks`` has no
+    bearing on the model. Several tasks form a barrier stage, so they need as many free slots.
+    """
+    spark = rows.sparkSession
+    checkpoint_dir(spark)
+    folder = folder or work_path(spark, "boosting")
+    wanted = rows.select(*([category] if category else []), *numeric, label, "is_train").dropna(subset=[label]).checkpoint()
+    tasks = tasks or max(1, min(-(-wanted.count() // ROWS_PER_TASK), spark.sparkContext.defaultParallelism))
+    dealt = wanted.repartition(tasks).checkpoint()
+    levels = []
+    if category:
+        levels = [r[0] for r in wanted.where("is_train").select(category).dropna().distinct().orderBy(category).collect()]
+    arrow = _arrow_schema(ROUND_COLUMNS)
+    spark.createDataFrame([], ROUND_COLUMNS).write.mode("append").parquet(folder)  # so that there is a table to read
+    saved = spark.read.schema(ROUND_COLUMNS).parquet(folder)
+    while wanted.where("is_train").limit(1).count():
+        errors = [r[0] for r in saved.orderBy("round").select("holdout_rmse").collect()]
+        if not goes_on(errors, settings):
+            break
+        shared = spark.sparkContext.broadcast((errors, saved.orderBy("round").select("trees").toArrow()))
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            table = pa.Table.from_batches(batches, None) if (batches := [*batches]) else arrow.empty_table()
+            known, before = shared.value
+            x = predictors(table, numeric, category, levels) if table.num_rows else np.zeros((0, len(levels) + len(numeric)))
+            y, train = (table.column(c).to_numpy().astype(float) if table.num_rows else np.zeros(0) for c in (label, "is_train"))
+            trees = (tree for i in range(before.num_rows) for tree in before.column("trees")[i].as_py())
+            rounds = boosted_rounds(x, y, train > 0, settings, together if tasks > 1 else alone, trees, known)
+            first = tasks == 1 or not BarrierTaskContext.get().partitionId()
+            for made, _ in zip(rounds, range(ROUNDS_PER_SAVE), strict=False):
+                if first:
+                    yield pa.RecordBatch.from_pylist([made], schema=arrow)
+
+        dealt.mapInArrow(fit, ROUND_COLUMNS, barrier=tasks > 1).write.mode("append").parquet(folder)
+        saved = spark.read.schema(ROUND_COLUMNS).parquet(folder)
+    return _model_of(saved, levels, settings)
+
+
+def _model_of(rounds: DataFrame, levels: list[str], settings: BoostSettings) -> DataFrame:
+    """The row of ``MODEL_COLUMNS`` that a table of rounds makes; none without rounds."""
+    all_rounds = F.array_sort(F.collect_list(F.struct(*(c.split(" ")[0] for c in ROUND_COLUMNS.split(", ", 4)))))
+    best = F.size("holdout_rmse") if settings.patience is None else F.array_position("holdout_rmse", F.array_min("holdout_rmse")).cast("int")
+    return (rounds.groupBy("start").agg(all_rounds.alias("r"))
+            .select("start", F.col("r.train_rmse").alias("train_rmse"), F.col("r.holdout_rmse").alias("holdout_rmse"), F.col("r.trees").alias("trees"))
+            .withColumn("best_round", best)
+            .select(F.array(*map(F.lit, levels)).cast("array<string>").alias("levels"), "start", "best_round", "train_rmse", "holdout_rmse",
+                    F.flatten(F.slice("trees", F.lit(1), F.col("best_round"))).alias("trees")))
 
 
 def predict_boosted(models: DataFrame, rows: DataFrame, keys: list[str], numeric: list[str],
                     category: str | None = None, output: str = "prediction") -> DataFrame:
-    """The rows with their group's model's prediction; groups without a model drop out."""
+    """The rows with their group's model's prediction; groups without a model drop out, as do null keys.
+
+    A large group is scored in parts by several tasks, each of which gets the group's model. Without ``keys``, one model serves all rows.
+    """
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema] + [f"{output} double"])
     arrow = _arrow_schema(schema)
 
     def predict(model: pa.Table, table: pa.Table) -> pa.Table:
         if not model.num_rows or not table.num_rows:
             return arrow.empty_table()
-        fitted = model.to_pylist()[0]
+        fitted, table = model.to_pylist()[0], table.select(rows_columns)
         x = predictors(table, numeric, category, fitted["levels"])
         total = np.full(len(x), fitted["start"])
         for tree in fitted["trees"]:
             total += tree_values(tree, x)
         return table.append_column(output, pa.array(total))
 
-    return models.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(predict, schema)
+    rows_columns, one = rows.columns, F.lit(0).alias("_all")
+    own = [*keys, "_all"]
+    parts = rows.select(*keys, one).groupBy(*own).agg(F.ceil(F.count("*") / ROWS_PER_SCORE).cast("int").alias("_parts"))
+    spread = rows.select("*", one).join(parts, own).withColumn("_part", F.pmod(F.xxhash64(*numeric), F.col("_parts")).cast("int"))
+    copies = models.select("*", one).join(parts.select(*own, F.sequence(F.lit(0), F.col("_parts") - 1).alias("_numbers")), own) \
+        .withColumn("_part", F.explode("_numbers"))
+    return copies.groupBy(*own, "_part").cogroup(spread.groupBy(*own, "_part")).applyInArrow(predict, schema)
 
 
 def forest_predictions(rows: DataFrame, keys: list[str], numeric: list[str], label: str, trees: int = 500) -> DataFrame:

@@ -138,6 +138,23 @@ def daily_totals(forecast: DataFrame) -> DataFrame:
         F.sum("minute_forecast").cast("long").alias("minutes"))
 
 
+def labour_hours(forecast: DataFrame) -> DataFrame:
+    """Labour hours that the forecast needs per site, day and equipment type.
+
+    Rows with minutes above 0 need those. For the others, minutes are boxes times the equipment type's rate: all
+    filled-in minutes over all boxes of those rows. A type without such rows has no rate, so its hours are null
+    where boxes need one.
+    """
+    filled, some = F.col("minute_forecast") > 0, F.col("boxes") > 0
+    rates = forecast.where(filled & some).groupBy("equip").agg((F.sum("minute_forecast") / F.sum("boxes")).alias("rate"))
+    rows = forecast.join(maybe_broadcast(rates), "equip", "left")
+    needed = F.when(filled, 0.0).when(some, F.col("rate") * F.col("boxes")).otherwise(0.0)
+    sums = rows.groupBy("warehouse", "building", "work_date", "equip").agg(
+        F.sum("boxes").alias("boxes"), (F.sum(F.when(filled, F.col("minute_forecast")).otherwise(0)) / 60).alias("filled_hours"),
+        F.when(F.count(needed) == F.count("*"), F.sum(needed) / 60).alias("estimated_hours"))
+    return sums.withColumn("hours", F.col("filled_hours") + F.col("estimated_hours"))
+
+
 def coverage_gaps(forecast: DataFrame, sites: DataFrame, workdays: DataFrame, start, end,
                   hours: tuple[int, int] = FORECAST_HOURS) -> DataFrame:
     """Expected forecast cells of active sites that the table does not hold."""

@@ -114,6 +114,11 @@ def equipment_volume(history: DataFrame, workdays: DataFrame, warehouse: int = 3
     return joined.select("work_date", "hour", *CALENDAR_COLUMNS, "boxes")
 
 
+def order_history(volume: DataFrame) -> DataFrame:
+    """A training table by date, then hour, then equipment type, null first."""
+    return volume.orderBy("work_date", "hour", "equip")
+
+
 def zero_filled_volume(volume: DataFrame, workdays: DataFrame,
                        hours: tuple[int, int] = FORECAST_HOURS) -> DataFrame:
     """Every (working day, hour, equipment) cell of a training table's span.
@@ -173,5 +178,5 @@ def hourly_volume_at_runs(history: DataFrame, workdays: DataFrame, run_days: lis
 
 __all__ = ["CALENDAR_COLUMNS", "CALENDAR_FEATURES", "HOURLY_COLUMNS", "kept_history",
            "calendar_features", "aggregate_volume", "volume_by_cell", "hourly_volume",
-           "active_site_buildings", "hourly_volume_sites", "equipment_volume", "zero_filled_volume",
+           "active_site_buildings", "hourly_volume_sites", "order_history", "equipment_volume", "zero_filled_volume",
            "hourly_volume_at_runs"]

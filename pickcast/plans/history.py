@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickcast.operators import history as hist
-from pickcast.operators import volume
-from pickcast.operators.incremental import refresh_hourly_volume, write_volume_state
+from pickcast.operators.incremental import refresh_hourly_volume
 from pickcast.session import work_path
 from pickcast.sources.ingest import ingest_history
 from pickcast.sources.tables import Tables
@@ -100,14 +99,12 @@ def hourly_volume_incremental(spark: SparkSession, base_dir: str, last_loaded="2
                               building: int = 2) -> DataFrame:
     """Refresh a stored training table with rows loaded since its high mark.
 
-    Without ``state_path`` the stored table is first built as of
+    Only rows loaded after the mark are read. Without ``state_path`` the stored table is first built as of
     ``last_loaded`` (what the previous run left behind), then refreshed.
     """
     t = Tables(spark, base_dir)
     if state_path is None:
         state_path = work_path(spark, "hourly_volume_state")
-        mark = _utc(last_loaded)
-        seen = t.case_history.where(F.col("loaded_at") <= F.lit(mark))
-        write_volume_state(spark, volume.hourly_volume(seen, t.workdays, warehouse, building),
-                           mark, state_path)
+        seen = t.case_history.where(F.col("loaded_at") <= F.lit(_utc(last_loaded)))
+        refresh_hourly_volume(spark, seen, t.workdays, state_path, warehouse, building)
     return refresh_hourly_volume(spark, t.case_history, t.workdays, state_path, warehouse, building)

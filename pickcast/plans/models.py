@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from pickcast.operators import volume as volume_ops
 from pickcast.operators.boosting import (
-    BoostSettings, fit_boosted, forest_predictions, importance_shares, predict_boosted)
+    BoostSettings, fit_boosted, fit_shared, forest_predictions, importance_shares, predict_boosted)
 from pickcast.operators.features import cached_for_fitting, minmax_scale, minmax_unscale, range_row
+from pickcast.operators.formula import fit_formula
 from pickcast.operators.linear import coefficient_table, fit_ols, ols_prediction
 from pickcast.operators.metrics import binned_residuals, compare_models as compare_errors
 from pickcast.operators.neural import fit_network, forward_column
@@ -145,10 +146,8 @@ def boost_equipment(spark: SparkSession, base_dir: str, warehouse: int = 3, buil
                     equip: str = "PALLETJACK", seed: int = 222,
                     settings: BoostSettings = BoostSettings(0.1, 7, 100_000, 100)) -> tuple[DataFrame, DataFrame]:
     """The notebook's boosted model, as a table of one model, and the rows of its split."""
-    checkpoint_dir(spark)
     split = equipment_split(spark, base_dir, seed, warehouse=warehouse, building=building, equip=equip)
-    rows = split.withColumn("equip", F.lit(equip))
-    return fit_boosted(rows, ["equip"], settings, PREDICTORS, label="boxes").checkpoint(), rows
+    return fit_shared(split, settings, PREDICTORS, label="boxes").checkpoint(), split
 
 
 def boosting_learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +179,7 @@ def boosting_sweep(spark: SparkSession, base_dir: str, depth: int = 7) -> DataFr
 def boosted_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rows of the notebook's split with the boosted model's ``prediction``."""
     models, rows = boost_equipment(spark, base_dir)
-    return predict_boosted(models, rows, ["equip"], PREDICTORS)
+    return predict_boosted(models, rows, [], PREDICTORS)
 
 
 def actual_vs_predicted(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,8 +206,58 @@ def boosted_feature_importance(spark: SparkSession, base_dir: str, warehouse: in
                                settings: BoostSettings | None = None) -> DataFrame:
     """Share of gain, cover and splits per feature in the production boxes model."""
     t = Tables(spark, base_dir)
-    checkpoint_dir(spark)
     volume = volume_ops.hourly_volume(t.case_history, t.workdays, warehouse, building)
-    rows = stratified_split(volume, ["work_date", "equip", "hour"], "boxes", 0.75, 111).withColumn("site", F.lit(warehouse))
-    models = fit_boosted(rows, ["site"], settings or BoostSettings(), PREDICTORS, "equip", "boxes").checkpoint()
-    return importance_shares(models, PREDICTORS, "equip")
+    rows = stratified_split(volume, ["work_date", "equip", "hour"], "boxes", 0.75, 111)
+    return importance_shares(fit_shared(rows, settings or BoostSettings(), PREDICTORS, "equip", "boxes"), PREDICTORS, "equip")
+
+
+# Settings to choose from: (setting, depth, trees per round, share of the training rows for each tree).
+TUNING_SETTINGS = [(1, 7, 1, 1.0), (2, 10, 1, 1.0), (3, 7, 20, 0.5), (4, 10, 20, 0.5)]
+FOLDS = 5
+
+
+def tune_boosted_forest(spark: SparkSession, base_dir: str, warehouse: int = 3, building: int = 2,
+                        settings=TUNING_SETTINGS, max_rounds: int = 100_000, patience: int = 100) -> DataFrame:
+    """Cross-validated error of the production boxes model for each depth and sampling setting; the best is marked.
+
+    Days are dealt over five folds. Each fold is predicted by a model that three others teach and one stops.
+    """
+    t = Tables(spark, base_dir)
+    checkpoint_dir(spark)
+    day = F.pmod(F.datediff("work_date", F.lit("1970-01-01").cast("date")), F.lit(FOLDS))
+    volume = volume_ops.hourly_volume(t.case_history, t.workdays, warehouse, building).withColumn("day_fold", day).checkpoint()
+    folds = F.explode(F.sequence(F.lit(0), F.lit(FOLDS - 1)))
+    rows = volume.withColumn("fold", folds).where("fold != day_fold").withColumn(
+        "is_train", F.col("day_fold") != (F.col("fold") + 1) % FOLDS)
+    models = None
+    for setting, depth, trees, share in sorted(settings, key=lambda s: -s[1] * s[2]):  # long fits start first
+        one = fit_boosted(rows, ["fold"], BoostSettings(0.1, depth, max_rounds, patience, trees, share), PREDICTORS, "equip", "boxes")
+        one = one.withColumn("setting", F.lit(setting))
+        models = one if models is None else models.unionByName(one)
+    models = models.checkpoint()  # all settings and folds are fitted side by side
+    listed = spark.createDataFrame(settings, "setting int, max_depth int, trees_per_round int, row_share double")
+    cells = volume.withColumn("fold", F.col("day_fold")).crossJoin(F.broadcast(listed.select("setting")))
+    scored = predict_boosted(models, cells, ["setting", "fold"], PREDICTORS, "equip").join(models.select("setting", "fold", "start"), ["setting", "fold"])
+    rmse = lambda guess: F.sqrt(F.avg((F.col("boxes") - F.col(guess)) ** 2))
+    errors = scored.groupBy("setting").agg(F.count("*").alias("n"), rmse("prediction").alias("rmse"), rmse("start").alias("baseline_rmse"))
+    best = errors.agg(F.min_by("setting", F.struct("rmse", "setting")).alias("best"))
+    return listed.join(errors, "setting").crossJoin(F.broadcast(best)).select(
+        *listed.columns, "n", "rmse", "baseline_rmse", (F.col("setting") == F.col("best")).alias("is_best"))
+
+
+# Formulas of the linear models by name, for the production training table and for the sample file.
+_TERMS = "equip + hour + workday + monthweek + weekday + monthday + month + year + befvac + aftvac + befchrist + aftchrist"
+VOLUME_FORMULAS = {"boxes": f"boxes ~ {_TERMS}", "cube": f"cube_total ~ {_TERMS}"}
+SAMPLE_FORMULAS = {"file": "boxes ~ ."}
+
+
+def formula_models(spark: SparkSession, base_dir: str, volume_formulas: dict[str, str] | None = None,
+                   sample_formulas: dict[str, str] | None = None) -> DataFrame:
+    """Coefficients of the linear models that the formulas describe, one row per model and term."""
+    t = Tables(spark, base_dir)
+    volume = volume_ops.hourly_volume(t.case_history, t.workdays).cache()
+    wanted = [(name, volume, f) for name, f in (volume_formulas or VOLUME_FORMULAS).items()]
+    wanted += [(name, t.volume_samples, f) for name, f in (sample_formulas or SAMPLE_FORMULAS).items()]
+    rows = [(name, term, value) for name, table, f in wanted for term, value in fit_formula(table, f).coefficients.items()]
+    volume.unpersist()
+    return spark.createDataFrame(rows, "model string, term string, estimate double")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickcast.operators import forecasts as fc
+from pickcast.operators.revisions import add_revisions, start_revisions
 from pickcast.operators.reports import seasonal_naive
 from pickcast.operators.volume import hourly_volume, zero_filled_volume
 from pickcast.schemas import FORECAST
@@ -81,6 +82,23 @@ def upsert_forecast(spark: SparkSession, base_dir: str, target_path: str | None
     return merge_into_published(spark, path, t.forecast_updates)
 
 
+def forecast_revision_history(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every value that each forecast cell ever had, with the period it was valid, to show what planners saw at any moment.
+
+    Without ``table_path`` a history is started in the work folder from the published forecasts.
+    """
+    t = Tables(spark, base_dir)
+    if table_path is None:
+        table_path = work_path(spark, "forecast_revisions")
+        start_revisions(t.forecast_case, table_path)
+    return add_revisions(spark, table_path, t.forecast_updates)
+
+
+def labour_hours_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labour hours per site, day and equipment type, with missing minutes estimated from the forecast boxes."""
+    return fc.labour_hours(Tables(spark, base_dir).forecast_case)
+
+
 def publish_minute_placeholder(spark: SparkSession, base_dir: str, target_path: str | None = None) -> DataFrame:
     """As ``upsert_forecast``, but published labour minutes are kept for existing keys."""
     t = Tables(spark, base_dir)

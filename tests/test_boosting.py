@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pickcast.operators import boosting
 from pickcast.operators.boosting import (
-    Bins, BoostSettings, boost, fit_boosted, forest_predictions, grow_tree, importance_shares, predict_boosted)
+    Bins, BoostSettings, boost, fit_boosted, fit_shared, forest_predictions, grow_tree, importance_shares, predict_boosted)
 from pickcast.plans import forecast, models, sites
 
 QUICK = BoostSettings(lr=0.1, depth=3, max_rounds=8, patience=3)
@@ -45,6 +46,60 @@ def test_groups_get_their_own_models(spark):
     assert sum(r["gain"] for r in shares.values()) == pytest.approx(1)
 
 
+def _made_up_volumes(spark, n=400):
+    rng = np.random.default_rng(3)
+    rows = [(float(h), e, float(h * 3 + (e == "LIFT") * 7 + rng.normal()), bool(t)) for h, e, t in
+            zip(rng.integers(0, 12, n), rng.choice(["LIFT", "BELT"], n), rng.random(n) < 0.7, strict=True)]
+    return spark.createDataFrame([*rows, (3.0, None, 1e7, True), (4.0, "LIFT", None, True)], "hour double, equip string, label double, is_train boolean")
+
+
+@pytest.mark.parametrize("settings", [BoostSettings(0.3, 3, 6, 3), BoostSettings(0.3, 3, 4, None, 3, 0.5, 0.5)])
+def test_a_shared_model_does_not_depend_on_its_tasks(spark, settings):
+    rows = _made_up_volumes(spark)
+    one, three = (fit_shared(rows, settings, ["hour"], "equip", tasks=n).collect() for n in (1, 3))
+    own = fit_boosted(rows.withColumn("site", F.lit(1)), ["site"], settings, ["hour"], "equip").drop("site").collect()
+    assert one == three == own and len(one) == 1
+    assert len(one[0]["trees"]) == one[0]["best_round"] * settings.grown
+
+
+def test_a_stopped_fit_goes_on_to_the_same_model(spark, tmp_path, monkeypatch):
+    rows, settings = _made_up_volumes(spark), BoostSettings(0.2, 3, 12, 12, 2, 0.7)
+    whole = fit_shared(rows, settings, ["hour"], "equip").collect()
+    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 5)
+    goes_on, calls = boosting.goes_on, []
+
+    def failing(errors, given):
+        calls.append(len(errors))
+        if errors:
+            raise OSError("stopped")
+        return goes_on(errors, given)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(boosting, "goes_on", failing)
+        fit_shared(rows, settings, ["hour"], "equip", folder=f"{tmp_path}/fit")
+    assert spark.read.parquet(f"{tmp_path}/fit").count() == 5
+    assert fit_shared(rows, settings, ["hour"], "equip", folder=f"{tmp_path}/fit").collect() == whole
+
+
+def test_trees_of_a_round_differ_only_if_rows_or_predictors_are_drawn():
+    rng = np.random.default_rng(4)
+    x, y, train = rng.integers(0, 9, (300, 4)).astype(float), rng.normal(size=300), rng.random(300) < 0.7
+    plain, same = (boost(x, y + x[:, 0], train, BoostSettings(0.3, 3, 5, None, n)) for n in (1, 20))
+    assert plain == same
+    drawn = boost(x, y + x[:, 0], train, BoostSettings(0.3, 3, 5, None, 20, 0.5))["trees"]
+    assert len(drawn) == 100 and len({str(t) for t in drawn[:20]}) == 20
+    assert abs(np.mean([t["cover"][0] for t in drawn]) / train.sum() - 0.5) < 0.03
+
+
+def test_parts_of_a_large_group_get_the_same_predictions(spark, monkeypatch):
+    rows = _made_up_volumes(spark).dropna()
+    models = fit_shared(rows, BoostSettings(0.3, 3, 5, None), ["hour"], "equip").checkpoint()
+    score = lambda: sorted(map(tuple, predict_boosted(models, rows, [], ["hour"], "equip").collect()))
+    whole = score()
+    monkeypatch.setattr(boosting, "ROWS_PER_SCORE", 50)
+    assert score() == whole and len(whole) == 400
+
+
 def test_forest_does_not_depend_on_partitions(spark):
     rows = spark.createDataFrame([(i, float(i % 10), float(i % 10 > 4), i % 4 > 0) for i in range(80)],
                                  "id long, x double, label double, is_train boolean")
