@@ -12,28 +12,24 @@ the same tree, so only one is grown.
 
 from __future__ import annotations
 
-import pickle
-from base64 import b64decode, b64encode
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickcast.operators.exchange import Gather, alone, is_first, tasks_for, together
 from pickcast.session import checkpoint_dir, work_path
 
 TREES_PER_TASK = 25
-ROWS_PER_TASK = 1_000_000  # of a shared fit; an exchange takes Spark a second, so tasks should have much to do
 ROWS_PER_SCORE = 100_000  # rows of one group that a task scores
 ROWS_PER_SUM = 100_000  # rows that are sorted into the cells of a level at once
 ROUNDS_PER_SAVE = 500
 TREE = "struct<feature: array<int>, threshold: array<double>, left: array<int>, value: array<double>, gain: array<double>, cover: array<int>>"
 MODEL_COLUMNS = f"levels array<string>, start double, best_round int, train_rmse array<double>, holdout_rmse array<double>, trees array<{TREE}>"
 ROUND_COLUMNS = f"round int, start double, train_rmse double, holdout_rmse double, trees array<{TREE}>"
-Gather = Callable[[object], list]
 
 
 @dataclass(frozen=True)
@@ -56,17 +52,6 @@ class BoostSettings:
         return self.trees if min(self.row_share, self.column_share) < 1 else 1
 
 
-def alone(part: object) -> list:
-    """What all tasks have, for a task that shares its model with no other."""
-    return [part]
-
-
-def together(part: object) -> list:
-    """What all tasks of the running barrier stage have, in the order of their partitions."""
-    parts = BarrierTaskContext.get().allGather(b64encode(pickle.dumps(part)).decode())
-    return [pickle.loads(b64decode(p)) for p in parts]
-
-
 class Bins:
     """Predictors as numbers of their distinct training values, all in one range of cells."""
 
@@ -329,7 +314,7 @@ def fit_shared(rows: DataFrame, settings: BoostSettings, numeric: list[str], cat
     checkpoint_dir(spark)
     folder = folder or work_path(spark, "boosting")
     wanted = rows.select(*([category] if category else []), *numeric, label, "is_train").dropna(subset=[label]).checkpoint()
-    tasks = tasks or max(1, min(-(-wanted.count() // ROWS_PER_TASK), spark.sparkContext.defaultParallelism))
+    tasks = tasks or tasks_for(wanted)
     dealt = wanted.repartition(tasks).checkpoint()
     levels = []
     if category:
@@ -350,7 +335,7 @@ def fit_shared(rows: DataFrame, settings: BoostSettings, numeric: list[str], cat
             y, train = (table.column(c).to_numpy().astype(float) if table.num_rows else np.zeros(0) for c in (label, "is_train"))
             trees = (tree for i in range(before.num_rows) for tree in before.column("trees")[i].as_py())
             rounds = boosted_rounds(x, y, train > 0, settings, together if tasks > 1 else alone, trees, known)
-            first = tasks == 1 or not BarrierTaskContext.get().partitionId()
+            first = is_first(tasks)
             for made, _ in zip(rounds, range(ROUNDS_PER_SAVE), strict=False):
                 if first:
                     yield pa.RecordBatch.from_pylist([made], schema=arrow)

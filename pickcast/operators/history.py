@@ -178,3 +178,21 @@ def box_size_quantiles(history: DataFrame, accuracy: int = 10_000) -> DataFrame:
     agg = rows.groupBy("equip").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return agg.select("equip", "n", *[F.col("q")[i].cast("long").alias(name)
                                       for i, name in enumerate(["q25", "q50", "q75", "q99"])])
+
+
+MOST_TIMES_TYPICAL = 1000
+
+
+def repaired_history(history: DataFrame) -> DataFrame:
+    """The history with ``reason`` and ``repaired_cube`` for boxes whose volume can't be right; both are null for others.
+
+    The typical volume of an equipment type is the median of its positive volumes. Missing volumes, those of 0 or
+    below, and those above a thousand times the typical one are to be replaced by it.
+    """
+    typical = history.where(F.col("cube_inch") > 0).groupBy(F.col("equip").alias("_equip")).agg(
+        F.percentile("cube_inch", 0.5).alias("_typical"))
+    rows = history.join(maybe_broadcast(typical), F.col("equip").eqNullSafe(F.col("_equip")), "left")
+    reason = (F.when(F.col("cube_inch").isNull(), "missing").when(F.col("cube_inch") <= 0, "not positive")
+              .when(F.col("cube_inch") > MOST_TIMES_TYPICAL * F.col("_typical"), "too large"))
+    return rows.withColumn("reason", reason).withColumn(
+        "repaired_cube", F.when(F.col("reason").isNotNull(), F.col("_typical"))).drop("_equip", "_typical")

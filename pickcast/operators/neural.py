@@ -1,11 +1,8 @@
 """Feed-forward regression networks with logistic units, trained on Spark.
 
-``pyspark.ml`` has no regression network, so training is a full-batch loop. A table
-that fits one task is trained inside it. For a larger one, each step is one Spark job in which every
-partition sums the gradient of the squared error over its rows (NumPy over
-Arrow batches) and returns one small vector; the driver adds those vectors
-and updates the weights with resilient backpropagation (Riedmiller and Braun,
-1993). Only weights and per-partition gradient sums cross the network.
+``pyspark.ml`` has no regression network. Here rows stay in their tasks. At each full-batch step a task sums the gradient
+of the squared error over its rows with NumPy, the tasks exchange those sums, and each of them updates the weights by
+resilient backpropagation (Riedmiller and Braun, 1993). A table that fits one task needs no exchange.
 
 Scoring is a forward pass written as column expressions, so it runs inside
 whole-stage codegen with no Python at all.
@@ -21,10 +18,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from pickcast.operators.exchange import alone, is_first, tasks_for, together
 
-# Rows that one task trains on by itself.
-ROWS_PER_PARTITION = 50_000
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -82,31 +78,6 @@ def batch_gradient(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> t
     return np.concatenate([g.ravel() for g in grads]), float(0.5 * np.sum(err * err))
 
 
-def gradient_pass(df: DataFrame, sizes: list[int], flat: np.ndarray, features: list[str],
-                  label: str) -> tuple[np.ndarray, float, int]:
-    """One distributed pass: per-partition gradient sums, added on the driver."""
-    weights = Network.unflatten(sizes, flat)
-    n_params = flat.size
-
-    def per_partition(batches):
-        total = np.zeros(n_params)
-        sse, rows = 0.0, 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            g, e = batch_gradient(weights, pdf[features].to_numpy(dtype=float),
-                                  pdf[label].to_numpy(dtype=float))
-            total += g
-            sse += e
-            rows += len(pdf)
-        yield pd.DataFrame({"grad": [total.tolist()], "sse": [sse], "rows": [rows]})
-
-    parts = df.select(*features, label).mapInPandas(
-        per_partition, "grad array<double>, sse double, rows long").collect()
-    grad = np.sum([np.asarray(p["grad"]) for p in parts], axis=0)
-    return grad, sum(p["sse"] for p in parts), sum(p["rows"] for p in parts)
-
-
 def descend(gradient, net: Network, max_steps: int, threshold: float, step_init: float = 0.1,
             step_max: float = 50.0) -> Network:
     """Full-batch Rprop+ (with weight backtracking) until every partial derivative is below ``threshold``.
@@ -142,32 +113,35 @@ def descend(gradient, net: Network, max_steps: int, threshold: float, step_init:
 
 
 def fit_network(train: DataFrame, features: list[str], label: str, hidden: list[int],
-                seed: int = 1, max_steps: int = 100_000, threshold: float = 0.01) -> Network:
+                seed: int = 1, max_steps: int = 100_000, threshold: float = 0.01, tasks: int | None = None) -> Network:
     """Fit on scaled, complete rows until the gradient falls below ``threshold``.
 
-    Up to ``ROWS_PER_PARTITION`` rows, all steps run inside one task. More rows stay spread over tasks, and each
-    step is one pass over them. A fit that reaches ``max_steps`` first is logged as not converged.
+    Rows stay in their tasks, which add up their gradients at each step. Several tasks form a barrier stage, so they
+    need as many free slots. A fit that reaches ``max_steps`` first is logged as not converged.
     """
     net = init_network([len(features), *hidden, 1], seed)
     rows = train.select(*features, label)
-    if rows.limit(ROWS_PER_PARTITION + 1).count() <= ROWS_PER_PARTITION:
+    tasks = tasks or tasks_for(rows)
+
+    def fit(batches):
+        gather = together if tasks > 1 else alone
+        table = pd.concat([pd.DataFrame(columns=[*features, label]), *batches]).astype(float)
+        table = table.sort_values([*features, label])  # the same sums in whatever order rows arrive
+        x, y = table[features].to_numpy(), table[label].to_numpy()
+
+        def gradient(flat: np.ndarray) -> tuple[np.ndarray, float]:
+            grads, errors = zip(*gather(batch_gradient(Network.unflatten(net.sizes, flat), x, y)), strict=True)
+            return np.sum(grads, axis=0), float(np.sum(errors))
 
-        def fit(batches):
-            table = pd.concat(batches)
-            table = table.sort_values([*features, label])  # the same sums in whatever order rows arrive
-            x, y = table[features].to_numpy(float), table[label].to_numpy(float)
-            done = descend(lambda w: batch_gradient(Network.unflatten(net.sizes, w), x, y), net, max_steps, threshold)
+        done = descend(gradient, net, max_steps, threshold)
+        if is_first(tasks):
             yield pd.DataFrame({"weights": [done.flat().tolist()], "steps": [done.steps],
                                 "converged": [done.converged], "history": [done.history]})
 
-        made = rows.coalesce(1).mapInPandas(
-            fit, "weights array<double>, steps int, converged boolean, history array<double>").first()
-        net = Network(net.sizes, Network.unflatten(net.sizes, np.array(made["weights"])), made["steps"],
-                      made["converged"], made["history"])
-    else:
-        rows = rows.cache()
-        net = descend(lambda w: gradient_pass(rows, net.sizes, w, features, label)[:2], net, max_steps, threshold)
-        rows.unpersist()
+    made = rows.repartition(tasks).mapInPandas(
+        fit, "weights array<double>, steps int, converged boolean, history array<double>", barrier=tasks > 1).collect()[0]
+    net = Network(net.sizes, Network.unflatten(net.sizes, np.array(made["weights"])), made["steps"],
+                  made["converged"], made["history"])
     if not net.converged:
         log.warning("network did not converge in %s steps", net.steps)
     return net

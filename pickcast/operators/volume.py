@@ -10,7 +10,7 @@ only after its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickcast.functions.columns import (
@@ -176,7 +176,37 @@ def hourly_volume_at_runs(history: DataFrame, workdays: DataFrame, run_days: lis
     return joined.select("run_day", *HOURLY_COLUMNS)
 
 
+RECENT_DAYS = (1, 5, 20)
+
+
+def recent_counts(history: DataFrame, workdays: DataFrame, sites: DataFrame) -> DataFrame:
+    """Boxes of the last working days per site, equipment type, hour and day, as known on the morning of that day.
+
+    A box counts for each of the working days after its own, up to the longest span, whose forecast run comes
+    after the box was loaded. Boxes are first counted by cell and first day that can know them, so only counts are spread.
+    """
+    active = maybe_broadcast(active_site_buildings(sites))
+    rows = kept_history(history, None, None).join(active, ["warehouse", "building"], "left_semi")
+    known_from = F.date_add(F.to_date(F.col("loaded_at") - F.expr("interval 6 hours")), 1)
+    cells = rows.groupBy("warehouse", "equip", clamp_hour("avail_hour", FORECAST_HOURS[0], HISTORY_HOURS[1]).alias("hour"),
+                         "avail_date", known_from.alias("known_from")).agg(F.count("*").alias("n"))
+    numbered = workdays.select("work_date", F.row_number().over(Window.orderBy("work_date")).alias("day"))
+    own = maybe_broadcast(numbered.select(F.col("work_date").alias("avail_date"), F.col("day").alias("own_day")))
+    spread = cells.join(own, "avail_date").withColumn("after", F.explode(F.sequence(F.lit(1), F.lit(max(RECENT_DAYS)))))
+    seen = spread.withColumn("day", F.col("own_day") + F.col("after")).join(maybe_broadcast(numbered), "day").where("work_date >= known_from")
+    return seen.groupBy("warehouse", "equip", "hour", "work_date").agg(
+        *(F.sum(F.when(F.col("after") <= d, F.col("n")).otherwise(0)).alias(f"boxes_{d}d") for d in RECENT_DAYS))
+
+
+def with_recent_volume(volume: DataFrame, recent: DataFrame) -> DataFrame:
+    """The training table of all sites with the counts of ``recent_counts``, 0 where there are none."""
+    keys = ["warehouse", "equip", "hour", "work_date"]
+    counts = recent.select(*(F.col(k).alias(f"_{k}") for k in keys), *(f"boxes_{d}d" for d in RECENT_DAYS))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return volume.join(counts, same, "left").drop(*(f"_{k}" for k in keys)).fillna(0, [f"boxes_{d}d" for d in RECENT_DAYS])
+
+
 __all__ = ["CALENDAR_COLUMNS", "CALENDAR_FEATURES", "HOURLY_COLUMNS", "kept_history",
            "calendar_features", "aggregate_volume", "volume_by_cell", "hourly_volume",
            "active_site_buildings", "hourly_volume_sites", "order_history", "equipment_volume", "zero_filled_volume",
-           "hourly_volume_at_runs"]
+           "hourly_volume_at_runs", "recent_counts", "with_recent_volume"]

@@ -94,6 +94,16 @@ def case_history_quarantine(spark: SparkSession, base_dir: str, clean_path: str
     return _ingest(spark, base_dir, clean_path, quarantine_path)[1]
 
 
+def repair_box_volumes(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Replace missing and impossible box volumes by typical ones, write the whole history so, and return the repairs."""
+    rows = hist.repaired_history(Tables(spark, base_dir).case_history)
+    out_path = out_path or work_path(spark, "case_history_repaired")
+    rows.withColumnRenamed("cube_inch", "stored_cube").withColumn("cube_inch", F.coalesce(
+        F.when(F.col("reason").isNull(), F.col("stored_cube").cast("double")), F.col("repaired_cube"))).write.parquet(out_path)
+    return spark.read.parquet(out_path).where("reason is not null").select(
+        "case_id", "warehouse", "equip", "avail_date", "loaded_at", F.col("stored_cube").alias("cube_inch"), "reason", "repaired_cube")
+
+
 def hourly_volume_incremental(spark: SparkSession, base_dir: str, last_loaded="2018-06-30 00:00:00",
                               state_path: str | None = None, warehouse: int = 3,
                               building: int = 2) -> DataFrame:

@@ -139,7 +139,7 @@ def score_file(spark: SparkSession, base_dir: str, p: float = 0.75, seed: int =
             .select(F.col("boxes_raw").alias("boxes"),
                     minmax_unscale(out, "boxes_lo", "boxes_hi").alias("prediction")))
     net_mse = error_summary(hold).first()
-    log.info("holdout mse: linear %s, neural_net %s", [r["mse"] for r in errors], net_mse["mse"])
+    log.warning("holdout mse: linear %s, neural_net %s", [r["mse"] for r in errors], net_mse["mse"])
     return score_future(t.volume_future, ranges, net.weights)
 
 

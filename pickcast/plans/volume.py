@@ -146,3 +146,16 @@ def equipment_mix_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     t = Tables(spark, base_dir)
     return reports.weekly_mix_drift(volume.hourly_volume_sites(t.case_history, t.workdays, t.sites))
+
+
+def recent_volume_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The training table of all active sites with each cell's recent volumes as known on the forecast morning."""
+    t = Tables(spark, base_dir)
+    table = volume.hourly_volume_sites(t.case_history, t.workdays, t.sites)
+    return volume.with_recent_volume(table, volume.recent_counts(t.case_history, t.workdays, t.sites))
+
+
+def ordered_hourly_volume(spark: SparkSession, base_dir: str, warehouse: int = 3, building: int = 2) -> DataFrame:
+    """The production training table sorted by date, hour and equipment type, for export and review."""
+    t = Tables(spark, base_dir)
+    return volume.order_history(volume.hourly_volume(t.case_history, t.workdays, warehouse, building))

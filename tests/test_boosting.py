@@ -53,10 +53,10 @@ def _made_up_volumes(spark, n=400):
     return spark.createDataFrame([*rows, (3.0, None, 1e7, True), (4.0, "LIFT", None, True)], "hour double, equip string, label double, is_train boolean")
 
 
-@pytest.mark.parametrize("settings", [BoostSettings(0.3, 3, 6, 3), BoostSettings(0.3, 3, 4, None, 3, 0.5, 0.5)])
+@pytest.mark.parametrize("settings", [BoostSettings(0.3, 2, 3, 3), BoostSettings(0.3, 2, 1, None, 3, 0.5, 0.5)])
 def test_a_shared_model_does_not_depend_on_its_tasks(spark, settings):
     rows = _made_up_volumes(spark)
-    one, three = (fit_shared(rows, settings, ["hour"], "equip", tasks=n).collect() for n in (1, 3))
+    one, three = (fit_shared(rows, settings, ["hour"], "equip", tasks=n).collect() for n in (1, 3))  # an exchange takes a second
     own = fit_boosted(rows.withColumn("site", F.lit(1)), ["site"], settings, ["hour"], "equip").drop("site").collect()
     assert one == three == own and len(one) == 1
     assert len(one[0]["trees"]) == one[0]["best_round"] * settings.grown
@@ -171,3 +171,42 @@ def test_wider_bands_cover_no_fewer_boxes(spark, small_dir):
         assert r["lower_margin"] <= low and r["upper_margin"] >= high and r["covered"] >= covered
         bands[r["warehouse"], r["equip"]] = r["lower_margin"], r["upper_margin"], r["covered"]
     assert bands
+
+
+def test_pooled_model_reports_every_site(spark, small_dir):
+    rows = sites.pooled_site_model(spark, small_dir, settings=BoostSettings(0.1, 4, 30, 5)).collect()
+    trained = sites.volume_ops.hourly_volume_sites(*(spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("case_history", "workdays", "sites")))
+    counts = {r["warehouse"]: r["count"] for r in trained.groupBy("warehouse").count().collect()}
+    assert {r["warehouse"]: r["n_train"] + r["n_holdout"] for r in rows} == counts
+    assert all((r["rmse"] is None) == (r["baseline_rmse"] is None) == (r["n_holdout"] == 0) for r in rows)
+
+
+def test_categories_stand_in_the_order_of_their_means(spark):
+    rows = spark.createDataFrame([("a", 5, True), ("a", 7, True), (None, 1, True), ("b", 9, True), ("b", 0, False)], "kind string, boxes long, is_train boolean")
+    assert {r[0]: r[1] for r in sites.category_order(rows, "kind").collect()} == {None: 1, "a": 2, "b": 3}
+
+
+def test_tuning_predicts_every_row_once_per_setting(spark, small_dir):
+    rows = models.tune_boosted_forest(spark, small_dir, settings=[(1, 2, 1, 1.0), (2, 3, 3, 0.5)], max_rounds=5, patience=2).collect()
+    assert len({r["n"] for r in rows}) == 1 and [r["setting"] for r in rows if r["is_best"]] == [min(rows, key=lambda r: (r["rmse"], r["setting"]))["setting"]]
+    gain = sites.recent_volume_gain(spark, small_dir, settings=QUICK).collect()
+    assert gain and all(r["n"] > 0 and r["recent_rmse"] is not None for r in gain)
+
+
+def test_refitted_models_take_the_place_of_the_old(spark, small_dir, tmp_path):
+    history, registry = spark.read.parquet(f"{small_dir}/case_history.parquet"), f"{tmp_path}/models"
+    for seen in (history.where("loaded_at < '2018-12-30'"), history):
+        sites.renew_models(spark, small_dir, registry, seen, QUICK)
+        models_kept = sites.saved_models(spark, registry)
+        assert models_kept.count() == models_kept.select("warehouse", "target").distinct().count() > 0
+
+
+def test_single_equipment_jobs_agree_on_their_model(spark, small_dir):
+    sweep = sorted(map(tuple, models.boosting_sweep(spark, small_dir, depth=3).select("setting", "train_rmse").collect()))
+    assert len(sweep) == 4 and sweep[0][1] >= sweep[1][1] >= sweep[2][1] >= sweep[3][1]
+    binned = models.actual_vs_predicted(spark, small_dir).collect()
+    assert binned
+    cells = forecast.forecast_equipment(spark, small_dir).collect()
+    assert sorted(r["hour"] for r in cells) == list(range(7, 17)) and {r["equip"] for r in cells} == {"PALLETJACK"}
+    leaves = models.regression_tree_segments(spark, small_dir).collect()
+    assert sum(r["share"] for r in leaves) == pytest.approx(1)

@@ -9,7 +9,7 @@ from pickcast.operators.features import minmax_scale, range_row
 from pickcast.operators.linear import fit_ols
 from pickcast.operators.metrics import compare_models, error_summary
 from pickcast.operators.neural import (
-    Network, batch_gradient, fit_network, forward_column, gradient_pass, init_network)
+    Network, batch_gradient, fit_network, forward_column, init_network)
 from pickcast.operators.trees import fit_forest, forest_partitions
 
 
@@ -96,14 +96,13 @@ def test_forest_fit_on_spread_rows_predicts_a_step(spark):
     df.unpersist()
 
 
-def test_aggregate_gradient_equals_numpy_over_two_hidden_layers(spark):
+def test_tasks_that_share_rows_train_the_same_network(spark):
     # Made-up scaled rows for the test.
     rng = np.random.default_rng(3)
-    x = rng.uniform(size=(60, 3))
-    y = rng.uniform(size=60)
+    rows = [tuple(map(float, r)) for r in rng.uniform(size=(60, 4))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, y double")
+    one, two = (fit_network(df, ["a", "b", "c"], "y", [4, 2], seed=5, max_steps=4, tasks=n) for n in (1, 2))
+    x = np.array(rows)
     net = init_network([3, 4, 2, 1], seed=5)
-    df = spark.createDataFrame([(*map(float, r), float(t)) for r, t in zip(x, y)], "a double, b double, c double, y double")
-    grad, sse, rows = gradient_pass(df.repartition(3), net.sizes, net.flat(), ["a", "b", "c"], "y")
-    want, want_sse = batch_gradient(net.weights, x, y)
-    assert rows == 60
-    assert np.allclose(grad, want, rtol=1e-9, atol=1e-12) and math.isclose(sse, want_sse, rel_tol=1e-9)
+    assert one.history[0] == pytest.approx(batch_gradient(net.weights, x[:, :3], x[:, 3])[1])
+    assert two.history == pytest.approx(one.history) and two.flat() == pytest.approx(one.flat())

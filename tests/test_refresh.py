@@ -16,16 +16,31 @@ def test_a_missing_equipment_type_is_one_key_over_batches(spark, tmp_path):
     assert [r["boxes"] for r in read_table(spark, path, VOLUME_SCHEMA).collect()] == [5]
 
 
-def test_a_refresh_that_stopped_before_its_mark_can_be_repeated(spark, small_dir, tmp_path, monkeypatch):
+def test_a_refresh_that_stopped_can_be_repeated(spark, small_dir, tmp_path, monkeypatch):
     history, workdays = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("case_history", "workdays"))
-    mark, path = dt.datetime(2018, 6, 30, tzinfo=dt.timezone.utc), f"{tmp_path}/state"
-    incremental.write_volume_state(spark, hourly_volume(history.where(history["loaded_at"] <= mark), workdays), mark, path)
-    with monkeypatch.context() as patch:
-        patch.setattr(incremental, "_write_mark", lambda *_: None)  # as if the job had died there
-        incremental.refresh_hourly_volume(spark, history, workdays, path)
+    path, want = f"{tmp_path}/state", hourly_volume(history, workdays)
+    monkeypatch.setattr(incremental, "MOST_PARTS", 2)
+    for month in (3, 6, 9, 12):  # the later ones merge the parts
+        mark = dt.datetime(2018, month, 28, tzinfo=dt.timezone.utc)
+        seen = history.where(history["loaded_at"] <= mark)
+        with monkeypatch.context() as patch:
+            patch.setattr(incremental, "_write_ledger", lambda *_: None)  # as if the job had died there
+            incremental.refresh_hourly_volume(spark, seen, workdays, path)
+        got = incremental.refresh_hourly_volume(spark, seen, workdays, path)
+        assert sorted(map(str, got.collect())) == sorted(map(str, hourly_volume(seen, workdays).collect()))
     got = incremental.refresh_hourly_volume(spark, history, workdays, path)
-    want = hourly_volume(history, workdays)
+    ledger = incremental.read_ledger(spark, path)
     assert got.count() == want.count() and got.exceptAll(want.select(got.columns)).isEmpty()
+    incremental.refresh_hourly_volume(spark, history, workdays, path)
+    assert incremental.read_ledger(spark, path) == ledger and len(ledger.parts) <= 2
+
+
+def test_a_refresh_reads_only_new_rows(spark, small_dir, tmp_path):
+    history, workdays = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("case_history", "workdays"))
+    mark = dt.datetime(2018, 6, 30, tzinfo=dt.timezone.utc)
+    incremental.refresh_hourly_volume(spark, history.where(history["loaded_at"] <= mark), workdays, f"{tmp_path}/state")
+    got = incremental.refresh_hourly_volume(spark, history.where(history["loaded_at"] > mark), workdays, f"{tmp_path}/state")
+    assert sorted(map(str, got.collect())) == sorted(map(str, hourly_volume(history, workdays).collect()))
 
 
 def test_distinct_boxes_are_exact_for_small_groups(spark):
