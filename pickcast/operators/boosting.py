@@ -285,7 +285,7 @@ def fit_boosted(rows: DataFrame, keys: list[str], settings: BoostSettings, numer
     """
     columns = [*keys, *([category] if category else []), *numeric, label, "is_train"]
     schema = ", ".join([*(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys), MODEL_COLUMNS])
-    arrow = _arrow_schema(schema)
+    arrow = arrow_schema(schema)
 
     def fit(table: pa.Table) -> pa.Table:
         train = table.column("is_train").to_numpy().astype(bool)
@@ -319,7 +319,7 @@ def fit_shared(rows: DataFrame, settings: BoostSettings, numeric: list[str], cat
     levels = []
     if category:
         levels = [r[0] for r in wanted.where("is_train").select(category).dropna().distinct().orderBy(category).collect()]
-    arrow = _arrow_schema(ROUND_COLUMNS)
+    arrow = arrow_schema(ROUND_COLUMNS)
     spark.createDataFrame([], ROUND_COLUMNS).write.mode("append").parquet(folder)  # so that there is a table to read
     saved = spark.read.schema(ROUND_COLUMNS).parquet(folder)
     while wanted.where("is_train").limit(1).count():
@@ -363,7 +363,7 @@ def predict_boosted(models: DataFrame, rows: DataFrame, keys: list[str], numeric
     A large group is scored in parts by several tasks, each of which gets the group's model. Without ``keys``, one model serves all rows.
     """
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema] + [f"{output} double"])
-    arrow = _arrow_schema(schema)
+    arrow = arrow_schema(schema)
 
     def predict(model: pa.Table, table: pa.Table) -> pa.Table:
         if not model.num_rows or not table.num_rows:
@@ -403,7 +403,8 @@ def forest_predictions(rows: DataFrame, keys: list[str], numeric: list[str], lab
                      .groupBy(*keys).agg(F.avg("prediction").alias("prediction")), keys)
 
 
-def _arrow_schema(ddl: str) -> pa.Schema:
+def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow form of a Spark schema."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 

@@ -43,6 +43,12 @@ def write_partitions(rows: DataFrame, path: str) -> None:
          .partitionBy("work_date").parquet(path))
 
 
+def add_to_published(rows: DataFrame, path: str) -> None:
+    """Add rows with new keys to the published table. No file that it has is read or rewritten."""
+    (rows.select(*[f.name for f in PUBLISHED_SCHEMA.fields]).repartition("work_date")
+         .write.mode("append").partitionBy("work_date").parquet(path))
+
+
 def seed_published(spark: SparkSession, forecast: DataFrame, path: str) -> str:
     """Create a published table at ``path`` from existing forecast rows."""
     write_partitions(forecast.select(*fc.FORECAST_COLUMNS).withColumn(
