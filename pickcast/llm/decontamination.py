@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pickcast.llm.batches import ALNUM_WORDS, map_texts, utf8, words_of
+from pickcast.llm.components import saved
 
 WIDTH = 10  # words in a row that count as a copied passage
 SAMPLED = 16  # every so many positions of the shard are kept to locate occurrences
 SHARD_BYTES = 4 << 20  # text under one index
-ITEM_BLOCK_BYTES = 64 << 20  # test items sent to the tasks at once; more items take more passes
+ITEM_BLOCK_BYTES = 4 << 20  # test items sent to the tasks at once, as phrases of some forty times their size; more items take more passes
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
@@ -224,7 +225,7 @@ def find_passages(docs: DataFrame, items: DataFrame, keep: list[str], text_col:
     for i, block in enumerate(_blocks(items, item_col, item_text_col)):
         shared = docs.sparkSession.sparkContext.broadcast(Phrases.of(block, width))
         if i:
-            found = found.withColumnsRenamed({"spans": "_spans", "items": "_items"})
+            found = saved(found.withColumnsRenamed({"spans": "_spans", "items": "_items"}))  # so only one block is in memory
 
         def make(shared=shared, again=i > 0):
             def find(rows: pa.RecordBatch) -> list:

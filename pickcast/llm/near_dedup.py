@@ -18,7 +18,8 @@ BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS  # registers of a signature
 MANTISSA_BITS = 10  # kept below the leading one of a bucket's least hash
 MISSED = 1e-6  # chance that a pair right at the threshold shares no band
-BLOCK = 256  # documents of one group that are compared with as many others in one task
+BLOCK = 256  # documents of one group that are compared in one task
+PIVOTS = 16  # members of a large group, about, that every block of it is compared with
 MARGIN = 0.2  # estimates this far below the threshold rule a pair out; over 5 standard errors
 # Each empty bucket's order of preference among the others.
 PREFERENCE = np.random.default_rng(5).permuted(np.tile(np.arange(BUCKETS, dtype=np.int16), (BUCKETS, 1)), axis=1)
@@ -92,13 +93,15 @@ def estimated_similarity(equal: np.ndarray) -> np.ndarray:
     return np.clip((equal - chance) / (1 - chance), 0, 1)
 
 
-def _links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that connect all pairs with ``100 * intersection >= percent * union``, one fewer than their texts."""
+def _links(sets: list[np.ndarray], percent: int, group: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all pairs with ``100 * intersection >= percent * union``.
+
+    ``group`` numbers what is connected already. Nothing is compared within a group, and each link joins two of them.
+    """
     n = len(sets)
     regs = np.stack([registers(s) for s in sets])
     sizes = np.array([len(s) for s in sets])
-    group = np.arange(n)
-    links = []
+    group, links = group.copy(), []
     for a in range(n - 1):
         later = np.arange(a + 1, n)
         later = later[(group[later] != group[a])
@@ -125,8 +128,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     Documents with the same set are one class from the start, so a group of copies costs one
     row. Of each band that several classes share, the smallest becomes the hub; all classes that meet
-    at a hub are compared there on their full sets, large groups in blocks spread
-    over tasks. So every pair that shares a band is decided, and no pairs are listed.
+    at a hub are compared there on their full sets. A large group is first compared in blocks that share some members,
+    which connects most near copies at a cost that grows with the group. Then what is still apart from the group's largest
+    component is compared with all of the group. So every pair that shares a band is decided or already connected, and no
+    pairs are listed.
 
     Documents without words, or without an id, link to nothing; rows without id have a null component.
     Rows that repeat an id are judged together under that id.
@@ -154,22 +159,40 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     banded = classes.select("doc_id", "text_key", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     groups = saved(banded.join(hubs, "band").select("hub", "doc_id", "text_key").distinct())
-    blocks = groups.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own, other = F.pmod(F.xxhash64("doc_id"), F.col("blocks")), F.col("other")
-    dealt = (groups.join(blocks, "hub")
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("hub", "doc_id", "text_key", F.least(own, other).alias("one"), F.greatest(own, other).alias("two")))
+    sizes = groups.groupBy("hub").agg(F.count("*").alias("n")).withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+    sized = groups.join(sizes, "hub")
+    own, all_blocks = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    is_pivot = (F.col("doc_id") == F.col("hub")) | (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("n")) < PIVOTS)
+    first = sized.select("hub", "doc_id", "text_key", F.lit(0).alias("one"), F.explode(
+        F.when(is_pivot, all_blocks).otherwise(F.array(own))).alias("two"), F.col("doc_id").alias("component"))
+
+    kind = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[dict(texts.dtypes)["doc_id"]]
+    ends = T.StructType([T.StructField(c, texts.schema["doc_id"].dataType) for c in "ab"])
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table.column("doc_id").to_pylist()
-        found = _links(shingle_sets([t.encode() for t in table.column("text").to_pylist()], width), percent)
+        known = table.column("component").combine_chunks().dictionary_encode().indices.to_numpy()
+        found = _links(shingle_sets([t.encode() for t in table.column("text").to_pylist()], width), percent, known)
         return pa.table({"a": pa.array([ids[a] for a, _ in found], kind), "b": pa.array([ids[b] for _, b in found], kind)})
 
-    kind = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[dict(texts.dtypes)["doc_id"]]
-    links = (dealt.join(texts, ["doc_id", "text_key"]).select("hub", "one", "two", "doc_id", "text")
-             .groupBy("hub", "one", "two").applyInArrow(compare, T.StructType([
-                 T.StructField("a", texts.schema["doc_id"].dataType), T.StructField("b", texts.schema["doc_id"].dataType)])))
+    def linked(dealt: DataFrame) -> DataFrame:
+        return saved(dealt.join(texts, ["doc_id", "text_key"]).select("hub", "one", "two", "doc_id", "component", "text")
+                     .groupBy("hub", "one", "two").applyInArrow(compare, ends))
+
+    links = linked(first)
     found = components(links)
+    large = sized.filter("blocks > 1").join(found, F.col("doc_id") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "doc_id")).drop("node")
+    main = (large.groupBy("hub", "component").agg(F.count("*").alias("members")).groupBy("hub")
+            .agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.sum("members").alias("n"), F.max("members").alias("most"))
+            .filter("n > most").select("hub", "main", F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("apart")))
+    open_ = saved(large.join(main, "hub"))
+    if not open_.isEmpty():
+        part = F.pmod(F.xxhash64("doc_id"), F.col("apart")).cast("int")
+        apart = open_.filter("component != main").withColumn("one", part).withColumn("two", F.explode(all_blocks))
+        others = open_.withColumn("two", own).withColumn("one", F.explode(F.sequence(F.lit(0), F.col("apart") - 1)))
+        columns = ["hub", "doc_id", "text_key", "one", "two", "component"]
+        found = components(links.union(linked(apart.select(columns).union(others.select(columns)).distinct())))
     of_class = (classes.join(found, classes["doc_id"] == found["node"], "left")
                 .select("set_key", F.coalesce("component", "doc_id").alias("component_id")))
     return (signed.join(of_class, "set_key", "left")

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pickcast.llm import decontamination, suffix_dedup
+from pickcast.llm import decontamination, near_dedup, suffix_dedup
 from pickcast.llm.components import components
 from pickcast.llm.near_dedup import near_duplicates, shingle_sets
 from pickcast.llm.suffix_dedup import remove_repeats
@@ -53,8 +53,10 @@ def near_texts(rng):
     return texts + texts[:10] + ODD_TEXTS
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
-def test_near_duplicates_equal_all_pairs(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "block"), [(3, 85, 256), (5, 80, 256), (3, 85, 5)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, width, percent, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    monkeypatch.setattr(near_dedup, "PIVOTS", block // 5)
     texts = near_texts(random.Random(width))
     sets = [shingles(t, width) for t in texts]
     links = [(a, b) for a in range(len(texts)) for b in range(a) if sets[a] and sets[b]
