@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from pickcast.llm.batches import SPACED_WORDS, map_texts, utf8
 from pickcast.llm.components import components, saved
 from pickcast.llm.rolling import ODD, hashes_between, mix
+from pickcast.operators.joins import maybe_broadcast
 
 BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS  # registers of a signature
@@ -192,7 +193,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         apart = open_.filter("component != main").withColumn("one", part).withColumn("two", F.explode(all_blocks))
         others = open_.withColumn("two", own).withColumn("one", F.explode(F.sequence(F.lit(0), F.col("apart") - 1)))
         columns = ["hub", "doc_id", "text_key", "one", "two", "component"]
-        found = components(links.union(linked(apart.select(columns).union(others.select(columns)).distinct())))
+        again = saved(apart.select(columns).union(others.select(columns)).distinct())
+        found = components(links.union(linked(maybe_broadcast(again))))  # few ids, as a rule: then no text is shuffled but theirs
     of_class = (classes.join(found, classes["doc_id"] == found["node"], "left")
                 .select("set_key", F.coalesce("component", "doc_id").alias("component_id")))
     return (signed.join(of_class, "set_key", "left")
