@@ -21,6 +21,7 @@ MANTISSA_BITS = 10  # kept below the leading one of a bucket's least hash
 MISSED = 1e-6  # chance that a pair right at the threshold shares no band
 BLOCK = 256  # documents of one group that are compared in one task
 PIVOTS = 16  # members of a large group, about, that every block of it is compared with
+SENT_IDS = 500_000  # ids that every task may get, to pick their texts where they lie
 MARGIN = 0.2  # estimates this far below the threshold rule a pair out; over 5 standard errors
 # Each empty bucket's order of preference among the others.
 PREFERENCE = np.random.default_rng(5).permuted(np.tile(np.arange(BUCKETS, dtype=np.int16), (BUCKETS, 1)), axis=1)
@@ -194,7 +195,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         others = open_.withColumn("two", own).withColumn("one", F.explode(F.sequence(F.lit(0), F.col("apart") - 1)))
         columns = ["hub", "doc_id", "text_key", "one", "two", "component"]
         again = saved(apart.select(columns).union(others.select(columns)).distinct())
-        found = components(links.union(linked(maybe_broadcast(again))))  # few ids, as a rule: then no text is shuffled but theirs
+        found = components(links.union(linked(maybe_broadcast(again, SENT_IDS))))  # few ids, as a rule: then no text is shuffled but theirs
     of_class = (classes.join(found, classes["doc_id"] == found["node"], "left")
                 .select("set_key", F.coalesce("component", "doc_id").alias("component_id")))
     return (signed.join(of_class, "set_key", "left")
