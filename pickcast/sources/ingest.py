@@ -1,9 +1,9 @@
 """Ingest of the raw box history: schema check, rejection rules, landing.
 
 Accepted rows are landed partitioned by warehouse and month of availability.
-A site that holds a large share of all rows would make one write task per
-partition a straggler, so rows are spread over a few salted tasks per
-partition before the write. A rerun replaces the landed tables.
+A partition is one file, written by one task, unless it has many rows: those
+are spread over as many files as they need, so that neither a large site's
+tasks nor the number of files holds up the write. A rerun replaces the landed tables.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pickcast.schemas import CASE_HISTORY
 from pickcast.sources.tables import check_schema
 
 HISTORY_COLUMNS = [f.name for f in CASE_HISTORY.fields]
-# Write tasks per landed partition; bounds file count while splitting hot sites.
-SALT_BUCKETS = 8
+# Rows of a landed partition that one task writes to one file.
+ROWS_PER_FILE = 1_000_000
 
 
 def rejection_reason(known_site: F.Column) -> F.Column:
@@ -45,9 +45,12 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
 
 def land_history(accepted: DataFrame, path: str) -> None:
     """Write accepted rows partitioned by warehouse and availability month, replacing ``path``."""
-    salt = F.pmod(F.xxhash64(*HISTORY_COLUMNS), F.lit(SALT_BUCKETS))
+    parts = ["warehouse", "avail_month"]
     out = accepted.withColumn("avail_month", F.trunc("avail_date", "month"))
-    (out.repartition("warehouse", "avail_month", salt)
+    files = out.groupBy(*parts).agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files"))
+    large = maybe_broadcast(files.where("_files > 1"))
+    salt = F.pmod(F.xxhash64(*HISTORY_COLUMNS), F.coalesce("_files", F.lit(1)))
+    (out.join(large, parts, "left").withColumn("_file", salt).repartition(*parts, "_file").drop("_files", "_file")
         .write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy("warehouse", "avail_month").parquet(path))
 

@@ -1,8 +1,12 @@
 import datetime as dt
 
 from helpers import D, history, workdays
+from pyspark.sql import functions as F
+
 from pickcast.operators.history import duplicate_cases, hourly_volume_latest, latest_cases, late_restatements
 from pickcast.operators.volume import hourly_volume
+from pickcast.schemas import CASE_HISTORY
+from pickcast.sources import ingest
 
 UTC = dt.timezone.utc
 
@@ -52,3 +56,17 @@ def test_late_rows_restate_their_cells(spark):
     df = history(spark, [{"loaded_at": early}, {"loaded_at": late, "cube_inch": None}, {"loaded_at": early, "avail_hour": 9}])
     out = late_restatements(df, workdays(spark, [D(2018, 1, 2)])).collect()
     assert [(r["hour"], r["morning_boxes"], r["final_boxes"], r["late_boxes"]) for r in out] == [(8, 1, 2, 1)]
+
+
+def test_small_months_land_in_one_file_and_large_ones_in_several(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "ROWS_PER_FILE", 200)
+    known = {"case_id": F.col("id"), "avail_date": F.lit("2018-03-05"), "warehouse": F.when(F.col("id") % 10 == 0, 1).otherwise(2)}
+    rows = spark.range(1000).select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CASE_HISTORY.fields))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # or one task would write these few rows
+    try:
+        ingest.land_history(rows.repartition(4), f"{tmp_path}/history")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = lambda site: len([*(tmp_path / "history" / f"warehouse={site}").rglob("part-*.parquet")])
+    assert files(1) == 1 and 1 < files(2) <= 5
+    assert ingest.read_landed_history(spark, f"{tmp_path}/history").exceptAll(rows).isEmpty()
