@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pickcast.operators import boosting
 from pickcast.operators.boosting import (
-    Bins, BoostSettings, boost, fit_boosted, fit_shared, forest_predictions, grow_tree, importance_shares, predict_boosted)
+    Bins, BoostSettings, boost, fit_boosted, fit_shared, forest_predictions, group_by_task, grow_tree, importance_shares, predict_boosted)
 from pickcast.plans import forecast, models, sites
 
 QUICK = BoostSettings(lr=0.1, depth=3, max_rounds=8, patience=3)
@@ -35,6 +36,27 @@ def test_a_split_lowers_squared_error_as_much_as_any():
     assert ((y - values) ** 2).sum() == pytest.approx(least) == pytest.approx(sse(y) - tree["gain"][0])
 
 
+def test_columns_that_follow_from_one_another_are_added_up_together():
+    rng = np.random.default_rng(5)
+    day, hour = rng.integers(0, 700, 5000), rng.integers(0, 11, 5000)
+    x = np.stack([hour, day % 5, day % 31, day // 31, day % 7], axis=1).astype(float)
+    y, train = rng.integers(0, 50, 5000).astype(float), rng.random(5000) < 0.7
+    bins, settings = Bins(x, train), BoostSettings(0.3, 6, 5, None)
+    assert [columns for columns, *_ in bins.groups] != [[c] for c in range(5)]
+    grouped = boost(x, y, train, settings)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(boosting, "COMBINATIONS", 1)
+        assert [columns for columns, *_ in Bins(x, train).groups] == [[c] for c in range(5)]
+        assert boost(x, y, train, settings) == grouped
+
+
+def test_small_groups_are_spread_over_tasks(spark):
+    rows = spark.range(2000).select((F.col("id") % 40).alias("site"))
+    tasks = group_by_task(rows, ["site"]).applyInPandas(
+        lambda t: t.head(1).assign(task=TaskContext.get().partitionId()), "site long, task int").collect()
+    assert len(tasks) == 40 and len({r["task"] for r in tasks}) > 8
+
+
 def test_groups_get_their_own_models(spark):
     rows = [(g, float(h), e, float(g * h + (e == "LIFT")), h % 3 > 0) for g in (1, 2) for h in range(12) for e in ("LIFT", None)]
     df = spark.createDataFrame(rows, "site long, hour double, equip string, label double, is_train boolean")
