@@ -10,6 +10,7 @@ import pickle
 from base64 import b64decode, b64encode
 from collections.abc import Callable
 
+import numpy as np
 from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
 
@@ -36,3 +37,11 @@ def is_first(tasks: int) -> bool:
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks should fit a model of the rows: no more than can run at once."""
     return max(1, min(-(-rows.count() // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def distinct_rows(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a sorted matrix, and where each begins."""
+    new = np.ones(len(x), bool)
+    new[1:] = (x[1:] != x[:-1]).any(axis=1)
+    first = np.flatnonzero(new)
+    return x[first], first

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickcast.operators.exchange import alone, is_first, tasks_for, together
+from pickcast.operators.exchange import alone, distinct_rows, is_first, tasks_for, together
 
 log = logging.getLogger(__name__)
 
@@ -63,11 +63,12 @@ def _forward(weights: list[np.ndarray], x: np.ndarray) -> list[np.ndarray]:
     return acts
 
 
-def batch_gradient(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """Gradient of 0.5 * sum of squared errors over a batch, and that error."""
+def batch_gradient(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray,
+                   count: np.ndarray | float = 1.0) -> tuple[np.ndarray, float]:
+    """Gradient of 0.5 * sum of squared errors over a batch, and that error. Each row stands for ``count`` equal ones."""
     acts = _forward(weights, x)
     err = acts[-1][:, 0] - y
-    delta = (err * acts[-1][:, 0] * (1 - acts[-1][:, 0]))[:, None]
+    delta = (count * err * acts[-1][:, 0] * (1 - acts[-1][:, 0]))[:, None]
     grads = []
     for k in range(len(weights) - 1, -1, -1):
         a = acts[k]
@@ -75,13 +76,12 @@ def batch_gradient(weights: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> t
         if k:
             delta = (delta @ weights[k][1:].T) * a * (1 - a)
     grads.reverse()
-    return np.concatenate([g.ravel() for g in grads]), float(0.5 * np.sum(err * err))
+    return np.concatenate([g.ravel() for g in grads]), float(0.5 * np.sum(count * err * err))
 
 
 def descend(gradient, net: Network, max_steps: int, threshold: float, step_init: float = 0.1,
             step_max: float = 50.0) -> Network:
     """Full-batch Rprop+ (with weight backtracking) until every partial derivative is below ``threshold``.
-
     ``gradient`` returns the gradient and the error at given flat weights.
     """
     w = net.flat()
@@ -116,29 +116,37 @@ def fit_network(train: DataFrame, features: list[str], label: str, hidden: list[
                 seed: int = 1, max_steps: int = 100_000, threshold: float = 0.01, tasks: int | None = None) -> Network:
     """Fit on scaled, complete rows until the gradient falls below ``threshold``.
 
-    Rows stay in their tasks, which add up their gradients at each step. Several tasks form a barrier stage, so they
-    need as many free slots. A fit that reaches ``max_steps`` first is logged as not converged.
+    Rows with the same features share one output, so a step takes them together, by their number and mean label. Calendar
+    features have few combinations, however many rows there are. Rows stay in their tasks, which add up their gradients at
+    each step. Several tasks form a barrier stage, so they need as many free slots. A fit that reaches ``max_steps`` first is logged as not converged.
     """
     net = init_network([len(features), *hidden, 1], seed)
-    rows = train.select(*features, label)
+    rows = train.groupBy(*features, label).agg(F.count("*").alias("_count"))
     tasks = tasks or tasks_for(rows)
 
     def fit(batches):
         gather = together if tasks > 1 else alone
-        table = pd.concat([pd.DataFrame(columns=[*features, label]), *batches]).astype(float)
+        names = [*features, label, "_count"]
+        table = pd.concat([*batches] or [pd.DataFrame(columns=names)]).astype(float)
         table = table.sort_values([*features, label])  # the same sums in whatever order rows arrive
-        x, y = table[features].to_numpy(), table[label].to_numpy()
+        x, first = distinct_rows(table[features].to_numpy())
+        labels, counts = table[label].to_numpy(), table["_count"].to_numpy()
+        count = np.add.reduceat(counts, first) if len(first) else counts
+        y = np.add.reduceat(counts * labels, first) / count if len(first) else labels
+        apart = 0.5 * float(np.sum(counts * (labels - np.repeat(y, np.diff([*first, len(labels)]))) ** 2))  # no output changes it
+
+        constant = sum(gather(apart))
 
         def gradient(flat: np.ndarray) -> tuple[np.ndarray, float]:
-            grads, errors = zip(*gather(batch_gradient(Network.unflatten(net.sizes, flat), x, y)), strict=True)
-            return np.sum(grads, axis=0), float(np.sum(errors))
+            grads, errors = zip(*gather(batch_gradient(Network.unflatten(net.sizes, flat), x, y, count)), strict=True)
+            return np.sum(grads, axis=0), float(np.sum(errors)) + constant
 
         done = descend(gradient, net, max_steps, threshold)
         if is_first(tasks):
             yield pd.DataFrame({"weights": [done.flat().tolist()], "steps": [done.steps],
                                 "converged": [done.converged], "history": [done.history]})
 
-    made = rows.repartition(tasks).mapInPandas(
+    made = rows.repartition(tasks, *features).mapInPandas(
         fit, "weights array<double>, steps int, converged boolean, history array<double>", barrier=tasks > 1).collect()[0]
     net = Network(net.sizes, Network.unflatten(net.sizes, np.array(made["weights"])), made["steps"],
                   made["converged"], made["history"])

@@ -106,3 +106,17 @@ def test_tasks_that_share_rows_train_the_same_network(spark):
     net = init_network([3, 4, 2, 1], seed=5)
     assert one.history[0] == pytest.approx(batch_gradient(net.weights, x[:, :3], x[:, 3])[1])
     assert two.history == pytest.approx(one.history) and two.flat() == pytest.approx(one.flat())
+
+
+def test_network_takes_rows_with_the_same_features_together(spark):
+    # Made-up scaled rows for the test: four places, each with many labels.
+    rng = np.random.default_rng(6)
+    rows = [(float(i % 4) / 3, float(y)) for i, y in enumerate(rng.uniform(size=400))]
+    df = spark.createDataFrame(rows, "a double, y double")
+    x, y = np.array(rows).T
+    net = init_network([1, 2, 1], seed=5)
+    grad, error = batch_gradient(net.weights, x[:, None], y)
+    places = np.unique(x)
+    means = np.array([y[x == p].mean() for p in places])
+    assert batch_gradient(net.weights, places[:, None], means, np.full(4, 100.0))[0] == pytest.approx(grad)
+    assert fit_network(df, ["a"], "y", [2], seed=5, max_steps=1).history == pytest.approx([error])
