@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pickcast.operators.exchange import Gather, alone, is_first, tasks_for, together
+from pickcast.operators.exchange import Gather, alone, distinct_rows, is_first, tasks_for, together
 from pickcast.session import checkpoint_dir, work_path
 
 TREES_PER_TASK = 25
@@ -477,6 +477,36 @@ def forest_predictions(rows: DataFrame, keys: list[str], numeric: list[str], lab
                      .groupBy(*keys).agg(F.avg("prediction").alias("prediction")), keys)
 
 
+def forest_by_predictors(rows: DataFrame, numeric: list[str], label: str, trees: int = 500) -> DataFrame:
+    """The distinct predictors of the rows with the mean ``prediction`` of bootstrap trees fitted on those with ``is_train``.
+
+    Each tree draws as many training rows as there are, with replacement. Rows with the same predictors stay together in a tree, so it
+    is grown over their numbers and sums. Calendar predictors have few combinations, however many rows there are.
+    """
+    counted = rows.groupBy(*numeric, F.col(label).cast("double").alias("_label")).agg(F.count_if("is_train").alias("_count"))
+    blocks = rows.sparkSession.range(-(-trees // TREES_PER_TASK)).withColumnRenamed("id", "_block")
+    schema = ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in numeric), "prediction double"])
+
+    def fit(table: pa.Table) -> pa.Table:
+        block = table.column("_block")[0].as_py()
+        table = table.sort_by([(c, "ascending") for c in [*numeric, "_label"]])
+        x, first = distinct_rows(predictors(table, numeric, None, []))
+        labels, counts = table.column("_label").to_numpy(), table.column("_count").to_numpy()
+        bins, rng, total = Bins(x, np.add.reduceat(counts, first) > 0), np.random.default_rng(block), np.zeros(len(x))
+        grown = min(TREES_PER_TASK, trees - block * TREES_PER_TASK)
+        for _ in range(grown):
+            draws = rng.multinomial(counts.sum(), counts / counts.sum())
+            weight = np.add.reduceat(draws, first).astype(float)
+            target = np.add.reduceat(draws * labels, first) / np.maximum(weight, 1)
+            total += grow_tree(bins, target, weight, 30, 5, max(len(numeric) // 3, 1), rng)[1]
+        return table.select(numeric).take(pa.array(first)).append_column("prediction", pa.array(total / trees))
+
+    if not rows.where("is_train").limit(1).count():
+        return rows.select(*numeric, F.lit(None).cast("double").alias("prediction")).limit(0)
+    return (group_by_task(counted.crossJoin(blocks), ["_block"]).applyInArrow(fit, schema)
+            .groupBy(*numeric).agg(F.sum("prediction").alias("prediction")))
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     from pyspark.sql.pandas.types import to_arrow_schema

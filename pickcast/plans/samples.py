@@ -12,12 +12,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickcast.operators.boosting import forest_by_predictors
 from pickcast.operators.features import minmax_scale, minmax_unscale, range_row, table_range
 from pickcast.operators.linear import complete_rows, fit_ols, ols_prediction
 from pickcast.operators.metrics import error_summary
 from pickcast.operators.neural import fit_network, forward_column
 from pickcast.operators.split import random_split
-from pickcast.operators.trees import fit_forest
 from pickcast.schemas import FILE_PREDICTORS
 from pickcast.sources.tables import Tables
 
@@ -106,11 +106,8 @@ def file_model_errors(spark: SparkSession, base_dir: str, p: float, seed: int =
                           minmax_unscale(out, "boxes_lo", "boxes_hi").alias("prediction")))
         parts.append(error_summary(scored).withColumn("model", F.lit("neural_net")))
     if "forest" in models:
-        from pyspark.ml.feature import VectorAssembler
-        asm = VectorAssembler(inputCols=FILE_PREDICTORS, outputCol="features")
-        rows = asm.transform(split).withColumn("label", F.col("boxes").cast("double"))
-        model = fit_forest(rows.where("is_train"), len(FILE_PREDICTORS), trees=forest_trees)
-        parts.append(error_summary(model.transform(rows.where("not is_train")))
+        forest = forest_by_predictors(split, FILE_PREDICTORS, "boxes", forest_trees)
+        parts.append(error_summary(hold.join(forest, FILE_PREDICTORS))
                      .withColumn("model", F.lit("forest")))
     out = parts[0]
     for part in parts[1:]:

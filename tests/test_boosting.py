@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pickcast.operators import boosting
 from pickcast.operators.boosting import (
-    Bins, BoostSettings, boost, fit_boosted, fit_shared, forest_predictions, group_by_task, grow_tree, importance_shares, predict_boosted)
+    Bins, BoostSettings, boost, fit_boosted, fit_shared, forest_by_predictors, forest_predictions, group_by_task, grow_tree, importance_shares, predict_boosted)
 from pickcast.plans import forecast, models, sites
 
 QUICK = BoostSettings(lr=0.1, depth=3, max_rounds=8, patience=3)
@@ -232,3 +232,13 @@ def test_single_equipment_jobs_agree_on_their_model(spark, small_dir):
     assert sorted(r["hour"] for r in cells) == list(range(7, 17)) and {r["equip"] for r in cells} == {"PALLETJACK"}
     leaves = models.regression_tree_segments(spark, small_dir).collect()
     assert sum(r["share"] for r in leaves) == pytest.approx(1)
+
+
+def test_forest_grows_over_distinct_predictors(spark):
+    # Made-up rows for the test: boxes jump from about 1 to about 9 at x = 5; x = 10 has holdout rows only.
+    rows = [(x, (1 if x < 5 else 9) + i % 3 - 1, x < 10) for x in range(11) for i in range(30)]
+    df = spark.createDataFrame(rows, "x int, boxes int, is_train boolean")
+    one, other = ({r["x"]: r["prediction"] for r in forest_by_predictors(df.repartition(n), ["x"], "boxes", 30).collect()} for n in (1, 5))
+    assert sorted(one) == list(range(11)) and one == pytest.approx(other)
+    assert all(one[x] == pytest.approx(1 if x < 5 else 9, abs=0.5) for x in range(11))
+    assert not forest_by_predictors(df.where("not is_train"), ["x"], "boxes", 30).count()
