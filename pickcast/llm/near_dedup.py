@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from hashlib import blake2b
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ MANTISSA_BITS = 10  # kept below the leading one of a bucket's least hash
 MISSED = 1e-6  # chance that a pair right at the threshold shares no band
 BLOCK = 256  # documents of one group that are compared in one task
 PIVOTS = 16  # members of a large group, about, that every block of it is compared with
+TEXT_BYTES = 1 << 18  # text that is hashed at once; each byte takes some fifty bytes of memory
 SENT_IDS = 500_000  # ids that every task may get, to pick their texts where they lie
 MARGIN = 0.2  # estimates this far below the threshold rule a pair out; over 5 standard errors
 # Each empty bucket's order of preference among the others.
@@ -33,6 +35,11 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     Words are parted by ASCII white space and compared without case. A text of fewer words has
     one run with all of them; one without words has none.
     """
+    part = np.cumsum([0, *map(len, texts)])[:-1] // TEXT_BYTES
+    return [s for _, some in groupby(range(len(texts)), part.__getitem__) for s in _sets_of([texts[i] for i in some], width)]
+
+
+def _sets_of(texts: list[bytes], width: int) -> list[np.ndarray]:
     data = np.frombuffer(b" ".join([*texts, b""]).translate(SPACED_WORDS) + b" ", np.uint8)
     inside = data != 32
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1

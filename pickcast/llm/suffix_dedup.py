@@ -22,7 +22,7 @@ from pickcast.llm.batches import map_texts, slices, small_batches, utf8
 from pickcast.llm.rolling import span_hashes
 
 GRAM = 20
-SLICE_BYTES = 1 << 20  # text whose anchors are found at once; each byte takes some hundred bytes of memory
+SLICE_BYTES = 1 << 18  # text whose anchors are found at once; each byte takes some hundred bytes of memory
 CONTEXTS = 10_000  # after so many, the strings in them are compared
 RUN_STRINGS = 50_000  # strings that are sorted at once, over all parts
 LAST = (1 << 63) - 1  # stands for a null id: such documents come after all others

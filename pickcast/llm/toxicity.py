@@ -18,7 +18,7 @@ from pickcast.llm.batches import ALNUM_WORDS, map_texts, utf8, words_of
 MOST_TOXIC, MOST_UNLABELLED = 6_000, 14_000
 PREFIX = 5  # bytes of a word's start that count as a feature, for inflected and compound forms
 BITS = 22  # features are hashed to this many bits
-KEPT_WORDS = 200_000  # word weights that a task remembers
+KEPT_WORDS = 50_000  # word weights that a task remembers
 
 
 def features(word: bytes) -> tuple[int, int]:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,3 +178,15 @@ def test_empty_tables_give_empty_results(spark):
     assert near_duplicates(empty).count() == 0
     assert remove_repeats(empty, ["doc_id"]).count() == 0
     assert decontamination.find_passages(empty, spark.createDataFrame([], "item_id long, text string"), ["doc_id"]).count() == 0
+
+
+def test_hashing_many_texts_takes_little_memory():
+    # Made-up texts for the test, 6 MB in all.
+    texts = [b" ".join(b"%d" % (i * 7 + n) for n in range(4_000)) for i in range(300)]
+    shingle_sets(texts[:1], 5)
+    tracemalloc.start()
+    sets = shingle_sets(texts, 5)
+    peak = tracemalloc.get_traced_memory()[1] - sum(s.nbytes for s in sets)
+    tracemalloc.stop()
+    assert peak < 50e6
+    assert all((a == shingle_sets([t], 5)[0]).all() for a, t in zip(sets[::50], texts[::50], strict=True))
