@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -242,3 +243,25 @@ def test_forest_grows_over_distinct_predictors(spark):
     assert sorted(one) == list(range(11)) and one == pytest.approx(other)
     assert all(one[x] == pytest.approx(1 if x < 5 else 9, abs=0.5) for x in range(11))
     assert not forest_by_predictors(df.where("not is_train"), ["x"], "boxes", 30).count()
+
+
+def calendar_rows(days: int = 120) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Predictors, volumes and training marks of most quarter hours of some days."""
+    rng = np.random.default_rng(5)
+    day, hour = (v.ravel() for v in np.meshgrid(np.arange(days), np.arange(40), indexing="ij"))
+    there = rng.random(len(day)) < 0.7
+    day, hour = day[there], hour[there]
+    x = np.stack([hour, day % 29, day // 29, day % 5], axis=1).astype(float)
+    return x, rng.poisson(3 + hour % 4 + day % 5).astype(float), rng.random(len(day)) < 0.75
+
+
+def test_rows_that_nearly_fill_a_grid_make_the_same_trees_there_as_row_by_row():
+    x, y, train = calendar_rows()
+    gridded, plain = Bins(x, train), Bins(x, train)
+    assert gridded.grid is not None
+    plain.grid = None
+    for weight in (train.astype(float), train * np.random.default_rng(1).integers(0, 3, len(y)).astype(float)):
+        tree, values = grow_tree(gridded, y, weight, 6)
+        other, others = grow_tree(plain, y, weight, 6)
+        assert tree == other
+        np.testing.assert_array_equal(values, others)
