@@ -302,12 +302,20 @@ def grow_tree(bins: Bins, target: np.ndarray, weight: np.ndarray, depth: int, mi
 
 def tree_values(tree: dict, x: np.ndarray) -> np.ndarray:
     """A tree's prediction for rows of predictors."""
-    left, feature, threshold = (np.array(tree[k]) for k in ("left", "feature", "threshold"))
+    left, feature, threshold = (np.asarray(tree[k]) for k in ("left", "feature", "threshold"))
     node = np.zeros(len(x), np.int64)
     while (inner := np.flatnonzero(left[node])).size:
         at = node[inner]
         node[inner] = left[at] + (x[inner, feature[at]] > threshold[at])
-    return np.array(tree["value"])[node]
+    return np.asarray(tree["value"])[node]
+
+
+def trees_of(trees: pa.StructArray) -> Iterator[dict]:
+    """The trees of an Arrow array, each with views of its columns."""
+    columns = {name: trees.field(name) for name in ("left", "feature", "threshold", "value")}
+    parts = {name: (c.offsets.to_numpy(), c.values.to_numpy()) for name, c in columns.items()}
+    for i in range(len(trees)):
+        yield {name: values[ends[i]:ends[i + 1]] for name, (ends, values) in parts.items()}
 
 
 def _mixed(keys: np.ndarray) -> np.ndarray:
@@ -536,10 +544,10 @@ def predict_boosted(models: DataFrame, rows: DataFrame, keys: list[str], numeric
     def predict(model: pa.Table, table: pa.Table) -> pa.Table:
         if not model.num_rows or not table.num_rows:
             return arrow.empty_table()
-        fitted, table = model.to_pylist()[0], table.select(rows_columns)
-        x = predictors(table, numeric, category, fitted["levels"])
-        total = np.full(len(x), fitted["start"])
-        for tree in fitted["trees"]:
+        table = table.select(rows_columns)
+        x = predictors(table, numeric, category, model.column("levels")[0].as_py())
+        total = np.full(len(x), model.column("start")[0].as_py())
+        for tree in trees_of(model.column("trees")[0].values):
             total += tree_values(tree, x)
         return table.append_column(output, pa.array(total))
 
@@ -549,7 +557,7 @@ def predict_boosted(models: DataFrame, rows: DataFrame, keys: list[str], numeric
     spread = rows.select("*", one).join(parts, own).withColumn("_part", F.pmod(F.xxhash64(*numeric), F.col("_parts")).cast("int"))
     copies = models.select("*", one).join(parts.select(*own, F.sequence(F.lit(0), F.col("_parts") - 1).alias("_numbers")), own) \
         .withColumn("_part", F.explode("_numbers"))
-    return copies.groupBy(*own, "_part").cogroup(spread.groupBy(*own, "_part")).applyInArrow(predict, schema)
+    return group_by_task(copies, [*own, "_part"]).cogroup(group_by_task(spread, [*own, "_part"])).applyInArrow(predict, schema)
 
 
 def forest_predictions(rows: DataFrame, keys: list[str], numeric: list[str], label: str, trees: int = 500) -> DataFrame:

@@ -265,3 +265,11 @@ def test_rows_that_nearly_fill_a_grid_make_the_same_trees_there_as_row_by_row():
         other, others = grow_tree(plain, y, weight, 6)
         assert tree == other
         np.testing.assert_array_equal(values, others)
+
+
+def test_trees_read_from_arrow_predict_like_those_grown(spark):
+    x, y, train = calendar_rows()
+    trees = boost(x, y, train, BoostSettings(max_rounds=3, patience=None))["trees"]
+    stored = boosting.arrow_schema(boosting.MODEL_COLUMNS).field("trees").type
+    for tree, read in zip(trees, boosting.trees_of(pa.array([[], trees], stored)[1].values), strict=True):
+        np.testing.assert_array_equal(boosting.tree_values(tree, x), boosting.tree_values(read, x))
