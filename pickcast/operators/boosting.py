@@ -482,7 +482,8 @@ def fit_shared(rows: DataFrame, settings: BoostSettings, numeric: list[str], cat
                label: str = "label", folder: str | None = None, tasks: int | None = None) -> DataFrame:
     """One boosted model over all rows, as a table of one model. Rows are used as by ``fit_boosted``.
 
-    Rows stay in their tasks, which exchange only sums. Every ``ROUNDS_PER_SAVE`` rounds are saved to ``folder``; a fit
+    Rows stay in their tasks, which exchange only sums. Rounds are saved to ``folder``: the first ``ROUNDS_PER_SAVE``, then each
+    time as many as there are already, so that replaying saved trees takes no longer than growing them. A fit
     that was stopped goes on from there if it is called again with the same rows, settings and folder. ``tasks`` has no
     bearing on the model. Several tasks form a barrier stage, so they need as many free slots.
     """
@@ -512,7 +513,7 @@ def fit_shared(rows: DataFrame, settings: BoostSettings, numeric: list[str], cat
             trees = (tree for i in range(before.num_rows) for tree in before.column("trees")[i].as_py())
             rounds = boosted_rounds(x, y, train > 0, settings, together if tasks > 1 else alone, trees, known)
             first = is_first(tasks)
-            for made, _ in zip(rounds, range(ROUNDS_PER_SAVE), strict=False):
+            for made, _ in zip(rounds, range(max(ROUNDS_PER_SAVE, len(known))), strict=False):
                 if first:
                     yield pa.RecordBatch.from_pylist([made], schema=arrow)
 
