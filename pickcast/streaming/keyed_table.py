@@ -41,15 +41,20 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def upsert_batch(spark: SparkSession, path: str, schema: T.StructType, batch: DataFrame,
                  keys: list[str], partition_col: str) -> None:
-    """Replace the rows of ``batch``'s keys (and add new keys) in the table at ``path``."""
+    """Replace the rows of ``batch``'s keys (and add new keys) in the table at ``path``.
+
+    The batch is read three times, so it is kept meanwhile: a stream would aggregate its rows anew each time.
+    """
     checkpoint_dir(spark)
     cols = [f.name for f in schema.fields]
-    batch = batch.select(*cols)
+    batch = batch.select(*cols).persist()
     touched = batch.select(partition_col).distinct()
     current = read_table(spark, path, schema).join(touched, partition_col, "left_semi")
     new = batch.select(*(F.col(k).alias(f"_{k}") for k in keys))
     same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))  # a missing equipment type is a key too
     merged = current.join(new, same, "left_anti").unionByName(batch)
-    (merged.checkpoint(eager=True).repartition(partition_col)
+    merged = merged.checkpoint(eager=True)
+    batch.unpersist()
+    (merged.repartition(partition_col)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col).parquet(path))

@@ -1,11 +1,14 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pickcast.operators.forecasts import DuplicateKeys, merge_forecasts
 from pickcast.plans.publish import merge_into_published, published_view, seed_published
 from pickcast.schemas import FORECAST, FORECAST_UPDATES
 from pickcast.session import work_path
+from pickcast.streaming.keyed_table import create_table, read_table, upsert_batch
 
 DAY = dt.date(2018, 12, 17)
 T1 = dt.datetime(2018, 12, 16, 6, tzinfo=dt.timezone.utc)
@@ -76,3 +79,18 @@ def test_empty_updates_change_nothing(spark):
     path = seed_published(spark, _fc(spark, [(7, "a", 1.0, 10.0, 5)]), work_path(spark, "t"))
     merge_into_published(spark, path, _upd(spark, []))
     assert _state(published_view(spark, path)) == {(7, "a"): (1.0, 10.0, 5)}
+
+
+def test_a_batch_is_computed_once_for_its_upsert(spark, tmp_path):
+    schema = T.StructType([T.StructField("day", T.DateType()), T.StructField("id", T.LongType()), T.StructField("n", T.LongType())])
+    create_table(spark, str(tmp_path / "t"), schema, "day")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(i: int) -> int:
+        seen.add(1)
+        return i
+
+    batch = spark.range(5).select(F.lit("2018-01-01").cast("date").alias("day"), "id", F.udf(count, "long")("id").alias("n"))
+    upsert_batch(spark, str(tmp_path / "t"), schema, batch, ["id"], "day")
+    assert read_table(spark, str(tmp_path / "t"), schema).count() == 5
+    assert seen.value == 5
