@@ -56,6 +56,28 @@ def small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+_kept: dict[object, object] = {}
+_asked: set[object] = set()
+
+
+def keep_in_worker(key: object, make: Callable[[], object]) -> object:
+    """An object that later tasks in this worker process find again, until one there works on texts without it."""
+    _asked.add(key)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def task_function(make: Callable[[], Callable]) -> Callable:
+    """What ``make`` returns, after letting go of kept objects that it did not ask for."""
+    _asked.clear()
+    compute = make()
+    for key in _kept.keys() - _asked:
+        del _kept[key]
+    return compute
+
+
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list]],
               fields: list[T.StructField], keep: list[str], text_col: str = "text",
               read: Sequence[str] = (), most: int = SLICE_BYTES) -> DataFrame:
@@ -71,7 +93,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list]
     types = [_arrow(f.dataType) for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = make()
+        compute = task_function(make)
         for batch in batches:
             for part in slices(batch, text_col, most):
                 made = [pa.array(v, t) for v, t in zip(compute(part), types, strict=True)]

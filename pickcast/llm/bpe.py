@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pickcast.llm.batches import map_texts
+from pickcast.llm.batches import keep_in_worker, map_texts
 
 # How byte-level vocabularies split text before merging; merges never cross these pieces.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -225,13 +225,6 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, keep: list[str], text_co
                                   T.StructField("decoded", T.StringType())], keep, text_col)
 
 
-_coders: dict[int, BytePairCoder] = {}
-
-
 def _coder(vocabulary: str) -> BytePairCoder:
-    """One coder per vocabulary and worker process; later tasks find its remembered words."""
-    key = hash(vocabulary)
-    if key not in _coders:
-        _coders.clear()
-        _coders[key] = BytePairCoder(vocabulary)
-    return _coders[key]
+    """One coder per vocabulary and worker process; later tasks find its remembered words, until other work needs the memory."""
+    return keep_in_worker(("coder", hash(vocabulary)), lambda: BytePairCoder(vocabulary))

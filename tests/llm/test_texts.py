@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pickcast.llm.batches import keep_in_worker, task_function
 from pickcast.llm.bpe import BytePairCoder, encode_texts
 from pickcast.llm.fingerprints import PrefixHashes, common_extension, fingerprint, fingerprint_texts, likeness
 from pickcast.llm.language_id import fit_languages, identify_languages
@@ -162,3 +163,15 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, tmp_path, empty):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert sorted(r["doc_id"] for r in docs.collect()) == ([] if empty else [1, 3])
+
+
+def test_worker_lets_go_of_what_later_work_does_not_ask_for():
+    made = []
+
+    def coder():
+        return keep_in_worker("coder", lambda: made.append(1) or object())
+
+    first = task_function(coder)
+    assert task_function(coder) is first
+    task_function(lambda: None)
+    assert task_function(coder) is not first and len(made) == 2
