@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pickcast.operators import boosting
 from pickcast.operators.boosting import (
     Bins, BoostSettings, boost, fit_boosted, fit_shared, forest_by_predictors, forest_predictions, group_by_task, grow_tree, importance_shares, predict_boosted)
+from pickcast.operators.random_trees import RandomTrees
 from pickcast.plans import forecast, models, sites
 
 QUICK = BoostSettings(lr=0.1, depth=3, max_rounds=8, patience=3)
@@ -273,3 +274,10 @@ def test_trees_read_from_arrow_predict_like_those_grown(spark):
     stored = boosting.arrow_schema(boosting.MODEL_COLUMNS).field("trees").type
     for tree, read in zip(trees, boosting.trees_of(pa.array([[], trees], stored)[1].values), strict=True):
         np.testing.assert_array_equal(boosting.tree_values(tree, x), boosting.tree_values(read, x))
+
+
+def test_forest_trees_predict_like_those_that_try_all_predictors_first():
+    x, y, train = calendar_rows()
+    bins, weight = Bins(x, train), train * np.random.default_rng(1).integers(0, 3, len(y)).astype(float)
+    found = RandomTrees(bins, y, np.flatnonzero(~train), 30, 5, 2, np.random.default_rng(7)).predictions(weight)
+    np.testing.assert_array_equal(found, grow_tree(bins, y, weight, 30, 5, 2, np.random.default_rng(7))[1][~train])
