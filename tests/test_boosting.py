@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from pickcast.operators import boosting
+from pickcast.operators import boosting, known_nodes
 from pickcast.operators.boosting import (
     Bins, BoostSettings, boost, fit_boosted, fit_shared, forest_by_predictors, forest_predictions, group_by_task, grow_tree, importance_shares, predict_boosted)
 from pickcast.operators.random_trees import RandomTrees
@@ -276,6 +276,32 @@ def test_trees_read_from_arrow_predict_like_those_grown(spark):
         np.testing.assert_array_equal(boosting.tree_values(tree, x), boosting.tree_values(read, x))
 
 
+@pytest.mark.parametrize("gridded", [True, False])
+def test_nodes_that_are_known_from_earlier_trees_make_the_same_trees(gridded, monkeypatch):
+    x, y, train = calendar_rows()
+    bins = Bins(x, train)
+    bins.grid = bins.grid if gridded else None
+    monkeypatch.setattr(known_nodes, "KEPT_BYTES", 0)  # so that nodes are forgotten now and then
+    known, residual = known_nodes.KnownNodes(bins, train, lambda part: [part], 5), y - 7
+    for _ in range(30):
+        tree, values = known.grow(residual)
+        other, others = grow_tree(bins, residual, train.astype(float), 5)
+        assert tree == other
+        np.testing.assert_array_equal(values, others)
+        residual = residual - np.round(values)
+
+
+def test_weekdays_are_added_up_with_their_dates():
+    # Most hours of made-up days: the weekday multiplies the few hours less than the few months and days known when its turn comes.
+    rng = np.random.default_rng(6)
+    day, hour = (v.ravel() for v in np.meshgrid(np.arange(780), np.arange(30), indexing="ij"))
+    there = rng.random(len(day)) < 0.8
+    day, hour = day[there], hour[there]
+    x = np.stack([hour, day % 23, day % 5, day // 260, day % 260], axis=1).astype(float)
+    bins = Bins(x, rng.random(len(x)) < 0.7)
+    assert sorted(columns for columns, *_ in bins.groups) == [[0], [1, 2, 3, 4]] and bins.grid is not None
+
+
 def test_forest_trees_predict_like_those_that_try_all_predictors_first():
     x, y, train = calendar_rows()
     bins, weight = Bins(x, train), train * np.random.default_rng(1).integers(0, 3, len(y)).astype(float)
