@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pickcast.operators import boosting, known_nodes
 from pickcast.operators.boosting import (
     Bins, BoostSettings, boost, fit_boosted, fit_shared, forest_by_predictors, forest_predictions, group_by_task, grow_tree, importance_shares, predict_boosted)
+from pickcast.operators.exchange import tasks_for
 from pickcast.operators.random_trees import RandomTrees
 from pickcast.plans import forecast, models, sites
 
@@ -307,3 +308,7 @@ def test_forest_trees_predict_like_those_that_try_all_predictors_first():
     bins, weight = Bins(x, train), train * np.random.default_rng(1).integers(0, 3, len(y)).astype(float)
     found = RandomTrees(bins, y, np.flatnonzero(~train), 30, 5, 2, np.random.default_rng(7)).predictions(weight)
     np.testing.assert_array_equal(found, grow_tree(bins, y, weight, 30, 5, 2, np.random.default_rng(7))[1][~train])
+
+
+def test_tasks_share_a_model_only_where_one_would_have_too_many_rows(spark):
+    assert [tasks_for(spark.range(n)) for n in (0, 1_200_000, 4_000_001)] == [1, 1, 2]
